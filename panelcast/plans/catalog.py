@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from panelcast import spec
 from panelcast.operators import audit, clean, evaluate, features, models, quality, reports, ses
-from panelcast.plans import backtest, jobs
+from panelcast.plans import backtest, jobs, scheduled
 from panelcast.sources import (
     PANEL_SCHEMA,
     read_feed,
@@ -384,6 +384,14 @@ def train_and_publish_ses(spark: SparkSession, tables: str) -> DataFrame:
     return jobs.read_predictions(spark, predicted.final)
 
 
+def restartable_forecast_run(spark: SparkSession, tables: str) -> DataFrame:
+    """The scheduled forecast job run in its own folder; a re-run there resumes after the last finished stage."""
+    layout = scheduled.run_forecast_job(
+        spark, table_path(tables, HISTORY), table_path(tables, HOLDOUT), work_dir(spark, "restartable_forecast_run")
+    )
+    return jobs.read_predictions(spark, layout.predicted.final)
+
+
 def fleet_next_week_forecast(spark: SparkSession, tables: str) -> DataFrame:
     """Seven flat SES days after each machine's last training day."""
     return models.next_days_forecast(ses.fit_ses(_observations(spark, tables)), days=7)
