@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast import spec
-from panelcast.operators import audit, clean, evaluate, features, models, quality, reports, ses
+from pyspark.ml import PipelineModel
+
+from panelcast.operators import audit, clean, evaluate, features, learned, models, quality, reports, ses
 from panelcast.plans import backtest, jobs, scheduled
 from panelcast.sources import (
     PANEL_SCHEMA,
@@ -461,6 +463,29 @@ def per_atm_forecast_error(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+# ---------------------------------------------------------------- learned model
+
+
+def feature_model_forecast(spark: SparkSession, tables: str) -> DataFrame:
+    """Train a regression on the history's feature table, save it, forecast the distinct holdout requests.
+
+    The model is fitted on windows inside the history only and is read back
+    from storage before forecasting, as a separate prediction job would.
+    """
+    out = work_dir(spark, "feature_model_forecast")
+    jobs.write_clean_outputs(typed_history(spark, tables), f"{out}/clean_panel", f"{out}/features")
+    feats = spark.read.parquet(f"{out}/features")
+    last = feats.agg(F.max(D)).first()[0]
+    model = learned.fit(learned.training_rows(feats, learned.training_origins(last)))
+    model.write().overwrite().save(f"{out}/model")
+
+    requests = learned.request_rows(models.distinct_requests(typed_holdout(spark, tables)))
+    machine, weekday = learned.origin_stats(feats, last)
+    pred = learned.predict(PipelineModel.load(f"{out}/model"), learned.describe(requests, machine, weekday, last))
+    write_table(pred, f"{out}/predictions", order_by=[K, D])
+    return spark.read.parquet(f"{out}/predictions").select(D, K, spec.PRED_AMOUNT)
+
+
 # ---------------------------------------------------------------- backtests
 
 
