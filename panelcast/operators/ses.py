@@ -254,6 +254,49 @@ def ses_grids(
     return _exact_grids(short, measures).unionByName(_blocked_grids(long, measures, block_rows))
 
 
+def continue_grids(
+    prefix: DataFrame, tail: DataFrame, measures: Sequence[str] = (spec.AMOUNT, spec.COUNT)
+) -> DataFrame:
+    """Grids after appending ``tail`` observations to the series summarised by ``prefix``.
+
+    ``prefix`` is :func:`ses_grids` output for earlier observations; every tail
+    row must come after every prefix row in (day, arrival) order. The fold
+    resumes from each constant's stored level and error, in the same arithmetic
+    order as a fold over the whole series; machines new in the tail start from
+    their own first value, machines absent from it keep their prefix grid.
+    """
+    series = tail.groupBy(K).agg(
+        F.sort_array(F.collect_list(F.struct(D, SEQ, *measures))).alias("_s"),
+        F.max(D).alias("_tail_last"),
+    )
+    tails = series.select(
+        K, "_tail_last", F.size("_s").cast("long").alias("_tail_n"),
+        *[F.transform("_s", _field(m)).alias(f"_v_{m}") for m in measures],
+    )
+    joined = prefix.join(tails, K, "full")
+    has_prefix = F.col("n").isNotNull()
+    has_tail = F.col("_tail_n").isNotNull()
+
+    def grid(m: str) -> Column:
+        values = F.col(f"_v_{m}")
+        resumed = F.transform(
+            F.col(f"grid_{m}"), lambda g: _fold(values, g["alpha"], g["level"], g["sse"])
+        )
+        return (
+            F.when(has_prefix & has_tail, resumed)
+            .when(has_prefix, F.col(f"grid_{m}"))
+            .otherwise(_grid_from_series(values))
+            .alias(f"grid_{m}")
+        )
+
+    return joined.select(
+        K,
+        (F.coalesce(F.col("n"), F.lit(0)) + F.coalesce(F.col("_tail_n"), F.lit(0))).cast("long").alias("n"),
+        F.greatest(F.col("last_train_dt"), F.col("_tail_last")).alias("last_train_dt"),
+        *[grid(m) for m in measures],
+    )
+
+
 def alpha_grid_rows(grids: DataFrame, measures: Sequence[str] = (spec.AMOUNT, spec.COUNT)) -> DataFrame:
     """One row per (machine, measure, constant) with its error and unfloored final level."""
     parts = [

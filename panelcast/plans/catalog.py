@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast import spec
+from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 
 from panelcast.operators import audit, clean, evaluate, features, learned, models, quality, reports, ses
@@ -353,11 +354,15 @@ def predict_ses(spark: SparkSession, tables: str) -> DataFrame:
 def _fit_predict_all(spark: SparkSession, tables: str, name: str) -> jobs.PredictOutputs:
     """Fit the three models (parameter tables only) and run the prediction job on them."""
     base = work_dir(spark, name)
-    obs = _observations(spark, tables)
+    # Three fits read the same observations: parse the raw text once for all of them.
+    obs = _observations(spark, tables).persist(StorageLevel.MEMORY_AND_DISK)
     trained = jobs.train_outputs(f"{base}/train")
-    jobs.save_params(models.fit_naive(obs), trained.naive)
-    jobs.save_params(models.fit_moving_average(obs), trained.moving_average)
-    jobs.save_params(ses.fit_ses(obs), trained.ses)
+    try:
+        jobs.save_params(models.fit_naive(obs), trained.naive)
+        jobs.save_params(models.fit_moving_average(obs), trained.moving_average)
+        jobs.save_params(ses.fit_ses(obs), trained.ses)
+    finally:
+        obs.unpersist()
     return jobs.predict_job(spark, table_path(tables, HOLDOUT), trained, f"{base}/predict")
 
 
