@@ -1,8 +1,10 @@
 """Parsing rules for the raw feed text.
 
-The feed arrives as text exactly as exported, so every cast goes through a
-pattern first: Spark's own ``cast`` accepts forms the feed must reject
-(``12d``, ``NaN``, ``Infinity``) and under ANSI mode throws on junk.
+The feed arrives as text exactly as exported, so every cast is guarded: Spark's
+own ``cast`` accepts forms the feed must reject (``12d``, ``NaN``,
+``Infinity``) and under ANSI mode throws on junk. The guards are plain string
+functions, which run in generated code without a regular-expression match per
+value.
 """
 
 from __future__ import annotations
@@ -10,13 +12,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A business day: ISO date, optionally followed by one space and a valid time of day,
-# with surrounding white space ignored.
-_DAY_PATTERN = r"^\s*(\d{4}-\d{2}-\d{2})(?: (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)?\s*$"
-
-# A plain decimal number: optional sign, digits with an optional fraction, optional exponent.
-# Thousands separators, inner spaces, words, NaN and infinities do not match.
-_NUMBER_PATTERN = r"^\s*([+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?)\s*$"
+# White space that surrounds a value and is ignored (the characters of a regex ``\s``).
+WHITE_SPACE = " \t\n\x0b\f\r"
+# Characters a plain decimal number may contain; anything else (a comma, a letter,
+# an inner space) makes the text unusable.
+NUMBER_CHARS = "0123456789+-.eE"
+_DIGITS = "0123456789"
 
 # Dup-flag spellings that mark a report as a re-sent copy (after stripping and lower-casing).
 TRUTHY_FLAGS = ("1", "true", "yes", "y")
@@ -31,16 +32,44 @@ def strip_space(c: Column | str) -> Column:
     return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
 
 
+def _trimmed(c: Column | str) -> Column:
+    return F.trim(_col(c), F.lit(WHITE_SPACE))
+
+
 def parse_day(c: Column | str) -> Column:
-    """Text to ``date``; anything but an existing ``YYYY-MM-DD`` (plus optional time) is null."""
-    text = F.regexp_extract(_col(c), _DAY_PATTERN, 1)
-    return F.when(text != "", F.try_to_date(text, "yyyy-MM-dd"))
+    """Text to ``date``: an existing ``YYYY-MM-DD``, alone or followed by one space and a valid
+    ``HH:MM:SS``, surrounding white space ignored; anything else is null.
+
+    The shape is checked with plain string functions (no regular expression per
+    row); ``try_to_date`` then rejects days that do not exist, such as 2023-02-30.
+    """
+    s = _trimmed(c)
+    day, clock = F.substring(s, 1, 10), F.substring(s, 11, 9)
+    day_shape = (
+        (F.translate(day, _DIGITS, "") == "--") & (F.substring(s, 5, 1) == "-") & (F.substring(s, 8, 1) == "-")
+    )
+    clock_shape = (
+        (F.translate(clock, _DIGITS, "") == " ::")
+        & (F.substring(clock, 4, 1) == ":")
+        & (F.substring(clock, 7, 1) == ":")
+        & (F.substring(clock, 2, 2) <= "23")
+        & (F.substring(clock, 5, 2) <= "59")
+        & (F.substring(clock, 8, 2) <= "59")
+    )
+    n = F.length(s)
+    return F.when(day_shape & ((n == 10) | ((n == 19) & clock_shape)), F.try_to_date(day, "yyyy-MM-dd"))
 
 
 def parse_number(c: Column | str) -> Column:
-    """Text to ``double``; text that is not one finite number is null."""
-    text = F.regexp_extract(_col(c), _NUMBER_PATTERN, 1)
-    value = F.when(text != "", text.try_cast("double"))
+    """Text to ``double``: the one finite decimal number the whole text spells, else null.
+
+    Optional sign, digits with an optional fraction, optional exponent;
+    surrounding white space ignored. Text with any other character (thousands
+    separators, inner spaces, words, ``NaN``, ``Infinity``, a ``d`` suffix) is
+    null. Within those characters Spark's cast accepts exactly that grammar.
+    """
+    s = _trimmed(c)
+    value = F.when(F.translate(s, NUMBER_CHARS, "") == "", s.try_cast("double"))
     # An exponent can overflow to infinity; such values are not usable numbers.
     return F.when(F.abs(value) < F.lit(float("inf")), value)
 

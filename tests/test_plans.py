@@ -44,7 +44,9 @@ def test_scan_prunes_columns(spark, small_tables):
     df = catalog.prepare_observations(spark, small_tables)
     plan = _plan(df)
     scan = [line for line in plan.splitlines() if "FileScan" in line][0]
-    assert "total_deposited_amount_kwd" not in scan.split("ReadSchema", 1)[1]
+    read_columns = scan.split("[", 1)[1].split("]", 1)[0]
+    assert "total_withdrawn_amount_kwd" in read_columns
+    assert "total_deposited_amount_kwd" not in read_columns and "region" not in read_columns
 
 
 def test_capping_never_raises_a_value(spark, small_tables):
