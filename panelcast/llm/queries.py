@@ -5,16 +5,31 @@ Every function takes ``(spark, tables)``, the folder's path, and reads it with S
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.llm import quality, secrets
+from panelcast.llm import quality, secrets, token_files
+from panelcast.sources import work_dir
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables}/{name}.parquet")
 
 
+def _tokenizer(name: str) -> str:
+    """A file of the folder that TOKENIZER_DIR names, on the machines that run the tasks too."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def token_file_index(spark: SparkSession, tables: str) -> DataFrame:
+    """Encode the documents into token files and read back where each lies, with a checksum of its ids."""
+    path = f"{work_dir(spark, 'tokens')}/ids"
+    token_files.write_token_files(_table(spark, tables, "documents"), path, _tokenizer("byte_bpe_50k.json"))
+    return token_files.read_token_files(spark, path)
+
+
 def compression_quality(spark: SparkSession, tables: str) -> DataFrame:
     """Words, symbols and repeats of every document, and whether the quality rules keep it."""
     return quality.quality_report(_table(spark, tables, "documents")).select(
@@ -38,10 +53,13 @@ def secret_spans(spark: SparkSession, tables: str) -> DataFrame:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
 
     base = F.filter("found", lambda s: s.base)
-    count = {rule.kind: F.size(F.filter("found", lambda s, k=rule.kind: s.kind == k)) for rule in secrets.BASE_RULES}
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("found", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+
     return secrets.find_secrets(_table(spark, tables, "documents")).select(
         "doc_id",
-        *[n.cast("long").alias(f"n_{kind}") for kind, n in count.items()],
+        *[count(rule.kind) for rule in secrets.BASE_RULES],
         F.sha2(joined(base).cast("binary"), 256).alias("base_sha256"),
         joined(F.col("found")).alias("spans"),
     )
