@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.llm import quality, secrets, token_files
+from panelcast.llm import decontaminate, line_dedup, private_data, quality, secrets, token_files
 from panelcast.sources import work_dir
 
 
@@ -63,3 +63,20 @@ def secret_spans(spark: SparkSession, tables: str) -> DataFrame:
         F.sha2(joined(base).cast("binary"), 256).alias("base_sha256"),
         joined(F.col("found")).alias("spans"),
     )
+
+
+def private_data_pseudonyms(spark: SparkSession, tables: str) -> DataFrame:
+    """The documents' texts with personal data replaced by linked pseudonyms, and how many were replaced."""
+    key = spark.conf.get("spark.panelcast.pseudonymKey", "panelcast")
+    return private_data.pseudonymize(_table(spark, tables, "documents"), key).select("doc_id", "text", "n_replaced")
+
+
+def benchmark_overlaps(spark: SparkSession, tables: str) -> DataFrame:
+    """Documents that contain a benchmark item, also an edited one, and where."""
+    return decontaminate.find_overlaps(_table(spark, tables, "documents"), _table(spark, tables, "benchmark"))
+
+
+def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """The documents' texts without later copies of repeated passages."""
+    docs = _table(spark, tables, "documents").select("doc_id", "text")
+    return line_dedup.drop_repeated_lines(docs, f"{work_dir(spark, 'lines')}/selected")

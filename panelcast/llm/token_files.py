@@ -46,17 +46,36 @@ class PieceEncoder:
         self._tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self._pieces = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
         self._known: dict[str, bytes] = {}
+        vocabulary = self._tokenizer.get_vocab()
+        self._sizes = np.zeros(max(vocabulary.values()) + 1, dtype=np.int64)
+        for token, i in vocabulary.items():
+            self._sizes[i] = len(token)  # one character stands for one byte
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit integers."""
         split = [self._pieces.findall(text) for text in texts]
         if len(self._known) > CACHED_PIECES:
             self._known.clear()
-        known = self._known
-        new = list({piece for pieces in split for piece in pieces if piece not in known})
-        for piece, found in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            known[piece] = array("I", found.ids).tobytes()
-        return [b"".join(map(known.__getitem__, pieces)) for pieces in split]
+        self._learn(set().union(*split).difference(self._known))
+        return [b"".join(map(self._known.__getitem__, pieces)) for pieces in split]
+
+    def _learn(self, new: set[str]) -> None:
+        """Encode new pieces: those that can stand in a row as one text, the others singly."""
+        row = [piece for piece in new if piece[0] in " \n" and not piece[-1].isspace()]
+        for at in range(0, len(row), 10_000):
+            part = row[at : at + 10_000]
+            ids = self._ids("".join(part))
+            ends = np.cumsum([len(piece.encode()) for piece in part])
+            stops = (np.searchsorted(np.cumsum(self._sizes[ids]), ends) + 1) * 4
+            raw = memoryview(ids.tobytes())
+            starts = [0, *stops[:-1].tolist()]
+            self._known.update(zip(part, [bytes(raw[a:b]) for a, b in zip(starts, stops.tolist(), strict=True)], strict=True))
+        for piece in new.difference(row):
+            self._known[piece] = self._ids(piece).tobytes()
+
+    def _ids(self, text: str) -> np.ndarray:
+        (found,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(array("I", found.ids), dtype="<u4")
 
 
 _encoders: dict[str, PieceEncoder] = {}

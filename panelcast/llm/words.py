@@ -24,17 +24,18 @@ LOWER[ord("A") : ord("Z") + 1] += 32
 _random = np.random.Generator(np.random.PCG64(20240501))
 _BYTE = _random.integers(1, 2**64 - 1, 256, dtype=np.uint64)
 _PLACE = _random.integers(0, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_BASE = np.uint64(0x9E3779B97F4A7C17)
-_INVERSE = np.uint64(pow(int(_BASE), -1, 2**64))
+BASE = np.uint64(0x9E3779B97F4A7C17)
+INVERSE = np.uint64(pow(int(BASE), -1, 2**64))
 
 
-def _powers(base: np.uint64, n: int) -> np.ndarray:
+def powers(base: np.uint64, n: int) -> np.ndarray:
+    """1, base, base squared and so on, modulo 2**64."""
     steps = np.full(n, base, dtype=np.uint64)
     steps[:1] = 1
     return np.multiply.accumulate(steps)
 
 
-_UP, _DOWN = _powers(_BASE, _BLOCK), _powers(_INVERSE, _BLOCK)
+_UP, _DOWN = powers(BASE, _BLOCK), powers(INVERSE, _BLOCK)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -104,7 +105,7 @@ def hash_words(data: np.ndarray, words: Words) -> np.ndarray:
         low = words.starts[at]
         to = max(at + 1, int(np.searchsorted(words.ends, low + _BLOCK, side="right")))
         length = int(words.ends[to - 1] - low)
-        up, down = (_UP, _DOWN) if length <= _BLOCK else (_powers(_BASE, length), _powers(_INVERSE, length))
+        up, down = (_UP, _DOWN) if length <= _BLOCK else (powers(BASE, length), powers(INVERSE, length))
         sums = np.zeros(length + 1, dtype=np.uint64)
         np.cumsum(_BYTE[data[low : low + length]] * up[:length], out=sums[1:])
         s, e = words.starts[at:to] - low, words.ends[at:to] - low
