@@ -2,7 +2,7 @@
 
 Spaced seeds: a fixed mask picks some word positions of a short span and ignores the rest,
 so two spans give the same hash although words at ignored positions differ. Every span of
-every text is hashed with each mask and joined with the benchmark's hashes. A hit fixes how
+every text is hashed under the mask and joined with the benchmark's hashes. A hit fixes how
 the two texts line up; along that line all words of the benchmark item are then compared.
 Everything is a DataFrame expression.
 """
@@ -12,30 +12,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A passage of 16 words with one substituted word always keeps a span that one mask matches.
-MASKS = ("110110111", "111011011")
+# A passage of 16 words with one substituted word always keeps a span that the mask matches.
+MASK = "110110101"
 BROADCAST_SEEDS = 4_000_000  # at most 16 bytes each in a broadcast; more are joined by shuffle
 
 
 def word_hashes(text: Column) -> Column:
     """Hashes of a text's words: lower-cased runs without white space, punctuation at the ends dropped."""
-    cleaned = F.regexp_replace(F.lower(text), r"[\x20\x09-\x0D.,;:!?\"()]+", " ")
-    return F.transform(F.split(F.trim(cleaned), " "), lambda word: F.xxhash64(word))
+    parts = F.array_remove(F.split(F.lower(text), r"[\x20\x09-\x0D.,;:!?\"()]+"), "")
+    return F.transform(parts, lambda word: F.xxhash64(word))
 
 
-def _seeds(words: Column) -> Column:
-    """(seed, place) of every span under every mask; none for texts shorter than a span."""
-
-    def under(number: int, mask: str) -> Column:
-        picked = [i for i, mark in enumerate(mask) if mark == "1"]
-        last = F.size(words) - len(mask)
-        spans = F.when(last >= 0, F.sequence(F.lit(0), F.greatest(last, F.lit(0)))).otherwise(F.array().cast("array<int>"))
-        return F.transform(
-            spans,
-            lambda at: F.struct(F.xxhash64(F.lit(number), *[F.get(words, at + i) for i in picked]).alias("seed"), at.alias("place")),
-        )
-
-    return F.concat(*[under(number, mask) for number, mask in enumerate(MASKS)])
+def _seeds(texts: DataFrame, name: str) -> DataFrame:
+    """(name, seed, place) of every span of a text's ``words``; none for texts shorter than a span."""
+    last = F.size("words") - len(MASK)
+    places = texts.select(name, "words", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))).alias("place"))
+    picked = [F.get("words", F.col("place") + i) for i, mark in enumerate(MASK) if mark == "1"]
+    return places.select(name, "place", F.xxhash64(*picked).alias("seed"))
 
 
 def find_overlaps(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.6, min_words: int = 20) -> DataFrame:
@@ -46,28 +39,29 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.6,
     document and item, at the best place. Items shorter than a mask are too short to be evidence
     and are never found; null and empty texts match nothing; rows that repeat an id count once.
     """
-    items = benchmark.select("item_id", word_hashes(F.col("text")).alias("item_words")).where("item_words is not null")
-    seeds = items.select("item_id", F.inline(_seeds(F.col("item_words")))).withColumnRenamed("place", "item_place")
+    items = benchmark.select("item_id", word_hashes(F.col("text")).alias("words"))
+    seeds = _seeds(items, "item_id").withColumnRenamed("place", "item_place")
     if seeds.count() <= BROADCAST_SEEDS:
         seeds = F.broadcast(seeds)
-    texts = docs.select("doc_id", word_hashes(F.col("text")).alias("words")).where("words is not null")
-    spans = texts.select("doc_id", F.inline(_seeds(F.col("words"))))
+    spans = _seeds(docs.select("doc_id", word_hashes(F.col("text")).alias("words")), "doc_id")
     lined_up = (
         spans.join(seeds, "seed")
         .select("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("place"))
         .distinct()
     )
-    # Compare along each line: only documents with a hit are read again.
-    same = F.size(
-        F.filter(
-            F.sequence(F.lit(0), F.size("item_words") - 1),
-            lambda i: F.when(i + F.col("place") >= 0, F.get("words", i + F.col("place"))) == F.get("item_words", i),
-        )
-    )
+
+    def same_words(words: Column) -> Column:
+        def same(i: Column) -> Column:
+            return F.when(i + F.col("place") >= 0, F.get(words, i + F.col("place"))) == F.get("item_words", i)
+
+        return F.size(F.filter(F.sequence(F.lit(0), F.size("item_words") - 1), same))
+
+    # Documents with a hit are read again. Their words go through a one-element array, so that they are hashed once.
+    counted = F.transform(F.array(word_hashes(F.col("text"))), same_words)[0]
     return (
-        lined_up.join(items, "item_id")
-        .join(texts, "doc_id")
-        .select("doc_id", "item_id", "place", F.size("item_words").alias("n_item_words"), same.alias("n_same_words"))
+        lined_up.join(items.withColumnRenamed("words", "item_words"), "item_id")
+        .join(docs.select("doc_id", "text"), "doc_id")
+        .select("doc_id", "item_id", "place", F.size("item_words").alias("n_item_words"), counted.alias("n_same_words"))
         .where((F.col("n_same_words") >= min_words) | (F.col("n_same_words") >= min_share * F.col("n_item_words")))
         .groupBy("doc_id", "item_id")
         .agg(F.max(F.struct("n_same_words", -F.col("place"), "n_item_words")).alias("best"))
