@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.llm import decontaminate, line_dedup, private_data, quality, secrets, token_files
+from panelcast.llm import byte_pairs, decontaminate, line_dedup, near_dedup, private_data, quality, secrets, token_files
 from panelcast.sources import work_dir
 
 
@@ -80,3 +80,20 @@ def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
     """The documents' texts without later copies of repeated passages."""
     docs = _table(spark, tables, "documents").select("doc_id", "text")
     return line_dedup.drop_repeated_lines(docs, f"{work_dir(spark, 'lines')}/selected")
+
+
+def byte_pair_round_trip(spark: SparkSession, tables: str) -> DataFrame:
+    """Encode every document by byte pairs and decode the ids again: counts and digests of both."""
+    ranks = _tokenizer("byte_bpe_multi_50k.tiktoken")
+    encoded = byte_pairs.encode_texts(_table(spark, tables, "documents").select("doc_id", "text"), ranks)
+    return byte_pairs.decode_ids(encoded.select("doc_id", "ids"), ranks).select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's group of near copies, and the one document that each group keeps."""
+    return near_dedup.near_duplicates(_table(spark, tables, "documents"), work_dir(spark, "near"))
