@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.llm import byte_pairs, decontaminate, line_dedup, near_dedup, private_data, quality, secrets, token_files
+from panelcast.llm import byte_pairs, decontaminate, line_dedup, near_dedup, private_data, quality, secrets, token_files, toxicity
 from panelcast.sources import work_dir
 
 
@@ -97,3 +97,9 @@ def byte_pair_round_trip(spark: SparkSession, tables: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's group of near copies, and the one document that each group keeps."""
     return near_dedup.near_duplicates(_table(spark, tables, "documents"), work_dir(spark, "near"))
+
+
+def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """A toxicity score for every document, learned from the labelled ones outside the held-out fold."""
+    docs, labels = _table(spark, tables, "documents"), _table(spark, tables, "labels")
+    return toxicity.score_toxicity(docs, labels, f"{work_dir(spark, 'toxicity')}/features")
