@@ -10,7 +10,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.llm import byte_pairs, decontaminate, line_dedup, near_dedup, private_data, quality, secrets, token_files, toxicity
+from panelcast.llm import (
+    byte_pairs,
+    decontaminate,
+    language_model,
+    line_dedup,
+    near_dedup,
+    private_data,
+    quality,
+    secrets,
+    token_files,
+    toxicity,
+)
 from panelcast.sources import work_dir
 
 
@@ -103,3 +114,8 @@ def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
     """A toxicity score for every document, learned from the labelled ones outside the held-out fold."""
     docs, labels = _table(spark, tables, "documents"), _table(spark, tables, "labels")
     return toxicity.score_toxicity(docs, labels, f"{work_dir(spark, 'toxicity')}/features")
+
+
+def language_model_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Log probabilities of every document under a unigram and a maximum-entropy model of the corpus."""
+    return language_model.score_texts(_table(spark, tables, "documents"), work_dir(spark, "language_model"))
