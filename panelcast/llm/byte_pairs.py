@@ -20,7 +20,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, StructField, StructType
 
-CACHED_PIECES = 1_000_000  # distinct pieces whose ids a worker remembers before it starts afresh
+CACHED_PIECES = 1_500_000  # distinct pieces whose ids a worker remembers before it starts afresh
 
 # The split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""

@@ -27,8 +27,8 @@ from panelcast.llm.words import LOWER, find_words, hash_words, mix, slices
 BLOCK_BYTES = 24 << 20
 OCTAVES, ENDINGS = 10, 4
 CLASSES = OCTAVES * ENDINGS
-BUCKETS = 1 << 14  # rows of weights for each of the three features
-ROUNDS = 4
+BUCKETS = 1 << 12  # rows of weights for each of the three features
+ROUNDS = 3
 BATCH = 1 << 13
 RATE = 0.3
 END = 1  # stands for the end of a text among the word hashes
@@ -114,7 +114,7 @@ def _write_blocks(docs: DataFrame, path: str) -> None:
         f"block bigint, doc_ids array<{kind}>, held_out array<boolean>, lengths array<bigint>, numbers binary, "
         "words array<bigint>, counts array<bigint>, endings array<int>"
     )
-    docs.select("doc_id", "text", held_out(F.col("doc_id"))).mapInArrow(run, schema).write.parquet(path)
+    docs.select("doc_id", "text", held_out(F.col("doc_id"))).mapInArrow(run, schema).write.option("compression", "zstd").parquet(path)
 
 
 def _one(values: list) -> pa.Array:
@@ -182,7 +182,7 @@ def _write_scored(known: DataFrame, docs: DataFrame, totals: Totals, path: str)
         "base array<double>, within array<double>, codes binary"
     )
     columns = ["doc_ids", "held_out", "lengths", "numbers", "words", "endings", "known", "known_counts"]
-    known.select(*columns).mapInArrow(run, schema).write.parquet(path)
+    known.select(*columns).mapInArrow(run, schema).write.option("compression", "zstd").parquet(path)
 
 
 def _features(codes: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
