@@ -91,5 +91,9 @@ def clip_non_negative(c: Column | str) -> Column:
 
 
 def round_count(c: Column | str) -> Column:
-    """A forecast count as a non-negative integer, halves rounded to even (32.5 -> 32)."""
-    return F.bround(F.greatest(F.coalesce(_col(c), F.lit(0.0)), F.lit(0.0)), 0).cast("long")
+    """A forecast count as a non-negative integer, halves rounded to even (32.5 -> 32).
+
+    Counts beyond the largest double that fits a bigint become that number.
+    """
+    known = F.greatest(F.coalesce(_col(c), F.lit(0.0)), F.lit(0.0))
+    return F.bround(F.least(known, F.lit(float(2**63 - 1024))), 0).cast("long")

@@ -5,9 +5,9 @@ Direct multi-horizon regression: a request for day ``d`` issued at origin ``o``
 machine's recent level (means over the last 7, 28 and 56 days), its mean on
 the request's weekday over the last eight weeks -- plus the request's own
 calendar (weekend flag, days ahead). Training replays that situation inside
-the history: for each of several origins ``o`` it builds the same features
-from the days up to ``o`` and labels them with the panel's withdrawals on the
-28 days after ``o``. The label never comes from the holdout.
+the history: for origins ``o`` 28 days apart, over all of it, it builds the same
+features from the days up to ``o`` and labels them with the panel's withdrawals on
+the 28 days after ``o``. The label never comes from the holdout.
 
 Everything is grouped aggregates and joins on the machine id; the regression is
 Spark MLlib's linear regression with the normal-equation solver, which sums
@@ -19,7 +19,7 @@ every request gets a forecast.
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
@@ -34,75 +34,62 @@ Y = spec.AMOUNT
 
 HORIZON = 28
 HISTORY_DAYS = 56
-TRAINING_ORIGINS = 4
+LEVELS = {"level7": 7, "level28": 28, "level56": 56}
 FEATURES = ["level7", "level28", "level56", "dow_mean", "is_weekend", "horizon"]
 
 
-def training_origins(last_day: _dt.date, n: int = TRAINING_ORIGINS, horizon: int = HORIZON) -> list[_dt.date]:
-    """Origins whose following ``horizon`` days lie inside the history: last - horizon*k, k = 1..n."""
-    return [last_day - _dt.timedelta(days=horizon * k) for k in range(1, n + 1)]
+def _origin_before(day: Column, last: _dt.date) -> Column:
+    """The origin whose following ``HORIZON`` days hold ``day``; origins lie ``HORIZON`` days apart, the last on ``last``."""
+    periods = F.floor(F.datediff(F.lit(last), day) / HORIZON) + 1
+    return F.date_sub(F.lit(last), (periods * HORIZON).cast("int"))
 
 
-def _window_mean(days: int, origin: Column) -> Column:
-    return F.avg(F.when(F.col(D) > F.date_sub(origin, days - 1), F.col(Y)))
-
-
-def origin_stats(features: DataFrame, origin: _dt.date) -> tuple[DataFrame, DataFrame]:
-    """Per machine (and per machine and weekday): withdrawal means over the days up to ``origin``."""
-    o = F.lit(origin)
-    recent = features.filter((F.col(D) <= o) & (F.col(D) > F.date_sub(o, HISTORY_DAYS)) & F.col(Y).isNotNull())
-    machine = recent.groupBy(K).agg(
-        _window_mean(7, o).alias("level7"),
-        _window_mean(28, o).alias("level28"),
-        F.avg(Y).alias("level56"),
-    )
-    weekday = recent.groupBy(K, "dow").agg(F.avg(Y).alias("dow_mean"))
+def origin_stats(features: DataFrame, last: _dt.date) -> tuple[DataFrame, DataFrame]:
+    """Per origin and machine (and weekday): withdrawal means over the ``HISTORY_DAYS`` days up to the origin."""
+    first = F.date_add(_origin_before(F.col(D), last), HORIZON)
+    final = F.least(F.date_add(D, HISTORY_DAYS - 1), F.lit(last))
+    origins = F.when(first <= final, F.sequence(first, final, F.expr(f"interval {HORIZON} days")))
+    days = features.filter(F.col(Y).isNotNull()).select(K, D, "dow", Y, F.explode(origins).alias("origin"))
+    recent = {name: F.when(F.datediff("origin", D) < n, F.col(Y)) for name, n in LEVELS.items()}
+    machine = days.groupBy("origin", K).agg(*[F.avg(y).alias(name) for name, y in recent.items()])
+    weekday = days.groupBy("origin", K, "dow").agg(F.avg(Y).alias("dow_mean"))
     return machine, weekday
 
 
-def _fleet_fallback(machine: DataFrame) -> DataFrame:
-    """One row: the fleet's mean machine level, for machines with no recent history."""
-    return machine.agg(*[F.avg(c).alias(f"_fleet_{c}") for c in ("level7", "level28", "level56")])
+def describe(rows: DataFrame, features: DataFrame, last: _dt.date) -> DataFrame:
+    """Attach what was known at each row's origin to rows of (origin, machine, day, dow, is_weekend, ...).
 
-
-def describe(rows: DataFrame, machine: DataFrame, weekday: DataFrame, origin: _dt.date) -> DataFrame:
-    """Attach the origin's features to rows of (machine, day, dow, is_weekend, ...)."""
-    fleet = _fleet_fallback(machine)
+    Machines without recent history take the fleet's means; an origin before all history drops its rows.
+    """
+    machine, weekday = origin_stats(features, last)
+    fleet = machine.groupBy("origin").agg(*[F.avg(c).alias(f"_fleet_{c}") for c in LEVELS])
     joined = (
-        rows.join(machine, K, "left")
-        .join(weekday, [K, "dow"], "left")
-        # One-row fleet fallback: a broadcast of a single aggregate row.
-        .crossJoin(F.broadcast(fleet))
+        rows.join(machine, ["origin", K], "left")
+        .join(weekday, ["origin", K, "dow"], "left")
+        # One row for each 28 days of history.
+        .join(F.broadcast(fleet), "origin")
     )
     level56 = F.coalesce("level56", "_fleet_level56")
-    level28 = F.coalesce("level28", "level56", "_fleet_level28")
-    level7 = F.coalesce("level7", "level28", "level56", "_fleet_level7")
+    level28 = F.coalesce("level28", "level56", "_fleet_level28", "_fleet_level56")
+    level7 = F.coalesce("level7", "level28", "level56", "_fleet_level7", "_fleet_level56")
     return joined.withColumns(
         {
             "level7": level7,
             "level28": level28,
             "level56": level56,
             "dow_mean": F.coalesce("dow_mean", level28),
-            "horizon": F.datediff(F.col(D), F.lit(origin)).cast("double"),
+            "horizon": F.datediff(D, "origin").cast("double"),
             "is_weekend": F.col("is_weekend").cast("double"),
         }
     ).drop("_fleet_level7", "_fleet_level28", "_fleet_level56")
 
 
-def training_rows(features: DataFrame, origins: Sequence[_dt.date], horizon: int = HORIZON) -> DataFrame:
-    """Labelled rows for every origin: the next ``horizon`` days' withdrawals with features as of the origin."""
-    parts = []
-    for origin in origins:
-        o = F.lit(origin)
-        targets = features.filter(
-            (F.col(D) > o) & (F.col(D) <= F.date_add(o, horizon)) & F.col(Y).isNotNull()
-        ).select(K, D, "dow", "is_weekend", F.col(Y).alias("label"))
-        machine, weekday = origin_stats(features, origin)
-        parts.append(describe(targets, machine, weekday, origin).select(K, D, *FEATURES, "label"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def training_rows(features: DataFrame, last: _dt.date) -> DataFrame:
+    """Every labelled day of the history, described as of the latest origin before it."""
+    targets = features.filter(F.col(Y).isNotNull()).select(
+        K, D, "dow", "is_weekend", F.col(Y).alias("label"), _origin_before(F.col(D), last).alias("origin")
+    )
+    return describe(targets, features, last).select(K, D, *FEATURES, "label")
 
 
 def fit(train: DataFrame) -> PipelineModel:
@@ -112,11 +99,13 @@ def fit(train: DataFrame) -> PipelineModel:
     return Pipeline(stages=[assembler, regression]).fit(train)
 
 
-def request_rows(requests: DataFrame, weekend_days: Iterable[int] = spec.DEFAULT_WEEKEND) -> DataFrame:
-    """Distinct (day, machine) requests with the calendar columns the features need."""
+def request_rows(
+    requests: DataFrame, origin: _dt.date, weekend_days: Iterable[int] = spec.DEFAULT_WEEKEND
+) -> DataFrame:
+    """Distinct (day, machine) requests with the origin and the calendar columns that the features need."""
     dow = F.weekday(D)
     return requests.select(
-        K, D, dow.alias("dow"), dow.isin(*sorted(set(weekend_days))).cast("int").alias("is_weekend")
+        F.lit(origin).alias("origin"), K, D, dow.alias("dow"), dow.isin(*sorted(set(weekend_days))).cast("int").alias("is_weekend")
     )
 
 

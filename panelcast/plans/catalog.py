@@ -381,7 +381,7 @@ def predict_all_models(spark: SparkSession, tables: str) -> DataFrame:
 
 def publish_final_forecast(spark: SparkSession, tables: str) -> DataFrame:
     """The final four-column forecast: always the SES model's."""
-    return jobs.read_predictions(spark, _fit_predict_all(spark, tables, "publish_final_forecast").final)
+    return _predict_one(spark, tables, "publish_final_forecast", "ses").select(*spec.PREDICTION_COLUMNS)
 
 
 def train_and_publish_ses(spark: SparkSession, tables: str) -> DataFrame:
@@ -474,19 +474,18 @@ def per_atm_forecast_error(spark: SparkSession, tables: str) -> DataFrame:
 def feature_model_forecast(spark: SparkSession, tables: str) -> DataFrame:
     """Train a regression on the history's feature table, save it, forecast the distinct holdout requests.
 
-    The model is fitted on windows inside the history only and is read back
+    The model is fitted on the whole history, and only on it, and is read back
     from storage before forecasting, as a separate prediction job would.
     """
     out = work_dir(spark, "feature_model_forecast")
     jobs.write_clean_outputs(typed_history(spark, tables), f"{out}/clean_panel", f"{out}/features")
     feats = spark.read.parquet(f"{out}/features")
     last = feats.agg(F.max(D)).first()[0]
-    model = learned.fit(learned.training_rows(feats, learned.training_origins(last)))
+    model = learned.fit(learned.training_rows(feats, last))
     model.write().overwrite().save(f"{out}/model")
 
-    requests = learned.request_rows(models.distinct_requests(typed_holdout(spark, tables)))
-    machine, weekday = learned.origin_stats(feats, last)
-    pred = learned.predict(PipelineModel.load(f"{out}/model"), learned.describe(requests, machine, weekday, last))
+    requests = learned.request_rows(models.distinct_requests(typed_holdout(spark, tables)), last)
+    pred = learned.predict(PipelineModel.load(f"{out}/model"), learned.describe(requests, feats, last))
     write_table(pred, f"{out}/predictions", order_by=[K, D])
     return spark.read.parquet(f"{out}/predictions").select(D, K, spec.PRED_AMOUNT)
 

@@ -107,6 +107,13 @@ def load_params(spark: SparkSession, path: str, model: str) -> DataFrame:
     return read_table(spark, path, MODEL_SCHEMAS[model])
 
 
+def write_panel(typed: DataFrame, path: str, q: float = spec.CAP_QUANTILE) -> None:
+    """Write the clean panel, unless no report is left to clean (every kept report gives a row)."""
+    if not non_empty(clean.kept_reports(typed)):
+        raise EmptyResultError(f"no rows remained after cleaning; nothing written to {path}")
+    write_table(clean.clean_panel(typed, q), path, order_by=[K, D])
+
+
 def write_clean_outputs(
     typed: DataFrame,
     panel_path: str,
@@ -114,12 +121,12 @@ def write_clean_outputs(
     weekend_days: Iterable[int] = spec.DEFAULT_WEEKEND,
     q: float = spec.CAP_QUANTILE,
 ) -> None:
-    """Write the clean panel (and optionally the feature table), ordered by machine and day."""
-    write_table(clean.clean_panel(typed, q), panel_path, order_by=[K, D])
-    spark = typed.sparkSession
-    panel = read_table(spark, panel_path, PANEL_SCHEMA)
-    if not non_empty(panel):
-        raise EmptyResultError(f"no rows remained after cleaning; nothing written to {panel_path}")
+    """Write the clean panel (and optionally the feature table), ordered by machine and day.
+
+    An empty result is an error, found before an earlier panel is replaced.
+    """
+    write_panel(typed, panel_path, q)
+    panel = read_table(typed.sparkSession, panel_path, PANEL_SCHEMA)
     if features_path:
         write_table(features.feature_table(panel, weekend_days), features_path, order_by=[K, D])
 
@@ -137,7 +144,7 @@ def train_job(
     on the clean panel: flagged copies and outliers are part of their input.
     """
     out = train_outputs(out_dir)
-    typed = clean.type_feed(read_feed(spark, feed_path, fmt)).persist(StorageLevel.MEMORY_AND_DISK)
+    typed = clean.type_feed(read_feed(spark, feed_path, fmt, with_measures=True)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         write_clean_outputs(typed, out.panel, out.features, weekend_days)
         obs = models.prepare_observations(typed)

@@ -10,7 +10,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -104,27 +104,46 @@ def require_columns(df: DataFrame, required: Iterable[str], what: str = "input")
 def _read_with_schema(
     spark: SparkSession, path: str, schema: T.StructType, required: Sequence[str], fmt: str, what: str
 ) -> DataFrame:
-    if fmt == "csv":
-        header = spark.read.option("header", True).csv(path).columns
-        present = {c.strip().lower() for c in header}
-        missing = [c for c in required if c not in present]
-        if missing:
-            raise MissingColumnsError(f"{what} is missing required column(s) {missing}; found {header}")
-        return (
-            spark.read.schema(schema)
-            .option("header", True)
-            .option("enforceSchema", False)
-            .option("escape", '"')
-            .csv(path)
-        )
-    # Parquet keeps the column names in its footer; reading it is metadata only.
-    require_columns(spark.read.format(fmt).load(path), required, what)
-    return spark.read.schema(schema).format(fmt).load(path)
-
-
-def read_feed(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Scan a raw feed export (history or holdout) as text with ``row_seq`` as bigint."""
-    return _read_with_schema(spark, path, FEED_SCHEMA, FEED_REQUIRED, fmt, f"feed {path}")
+    """The columns of ``schema``, found by name whatever the case and white space of the headers.
+
+    Measures may also stand under their short names. Optional columns that are missing are null. A
+    table without ``row_seq`` gets one from the order of its lines.
+    """
+    reader = spark.read.options(header=True, escape='"') if fmt == "csv" else spark.read
+    raw = reader.format(fmt).load(path)
+    found = {c.strip("\ufeff \t").lower(): f"`{c}`" for c in raw.columns}
+    for short, source in spec.MEASURE_SOURCES.items():
+        if short in found:
+            found.setdefault(source, found[short])
+    missing = [c for c in required if c not in found and c != spec.ORDER]
+    if missing:
+        raise MissingColumnsError(f"{what} is missing required column(s) {missing}; found {raw.columns}")
+    if spec.ORDER in schema.fieldNames() and spec.ORDER not in found:
+        raw, found[spec.ORDER] = _with_line_order(raw), spec.ORDER
+    return raw.select(
+        *[F.col(found[f.name]).cast(f.dataType).alias(f.name) if f.name in found else F.lit(None).cast(f.dataType).alias(f.name) for f in schema]
+    )
+
+
+def _with_line_order(raw: DataFrame) -> DataFrame:
+    """Number the rows by file name and place in the file; tasks may read the parts in any order."""
+    place = ["_metadata.file_path", "_metadata.file_block_start"]
+    marked = raw.select("*", *[F.col(c).alias(f"_part{i}") for i, c in enumerate(place)])
+    # One row for each part of a file that a task reads.
+    parts = marked.select("_part0", "_part1").distinct()
+    parts = parts.withColumn("_part", F.row_number().over(Window.orderBy("_part0", "_part1")).cast("long"))
+    line = F.monotonically_increasing_id().bitwiseAND(F.lit(2**33 - 1))
+    numbered = marked.withColumn("_line", line).join(F.broadcast(parts), ["_part0", "_part1"])
+    return numbered.withColumn(spec.ORDER, F.shiftleft("_part", 33) + F.col("_line")).drop("_part0", "_part1", "_part", "_line")
+
+
+def read_feed(spark: SparkSession, path: str, fmt: str = "parquet", with_measures: bool = False) -> DataFrame:
+    """Scan a raw feed export (history or holdout) as text with ``row_seq`` as bigint.
+
+    ``with_measures`` demands the withdrawal measures, without which no model can be fitted.
+    """
+    required = [*FEED_REQUIRED, *[spec.MEASURE_SOURCES[m] for m in spec.MODEL_MEASURES if with_measures]]
+    return _read_with_schema(spark, path, FEED_SCHEMA, required, fmt, f"feed {path}")
 
 
 def read_submissions(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
