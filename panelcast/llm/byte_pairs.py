@@ -20,7 +20,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, StructField, StructType
 
-CACHED_PIECES = 1_500_000  # distinct pieces whose ids a worker remembers before it starts afresh
+CACHED_PIECES = 1_000_000  # distinct pieces whose ids a worker remembers before it starts afresh
 
 # The split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -55,8 +55,8 @@ WITH RECURSIVE state AS (
     WHERE s.place <> b.gone
 )
 SELECT piece, list(token ORDER BY place) AS ids
-FROM (SELECT *, max(step) OVER (PARTITION BY piece) AS last FROM state)
-WHERE step = last GROUP BY piece ORDER BY piece
+FROM state JOIN (SELECT piece, max(step) AS step FROM state GROUP BY piece) USING (piece, step)
+GROUP BY piece ORDER BY piece
 """
 
 # The same for long pieces, where each step contracts all equal pairs at once.
@@ -87,8 +87,8 @@ WITH RECURSIVE state AS (
     WHERE NOT gone
 )
 SELECT piece, list(token ORDER BY place) AS ids
-FROM (SELECT *, max(step) OVER (PARTITION BY piece) AS last FROM state)
-WHERE step = last GROUP BY piece ORDER BY piece
+FROM state JOIN (SELECT piece, max(step) AS step FROM state GROUP BY piece) USING (piece, step)
+GROUP BY piece ORDER BY piece
 """
 
 DECODE = """
@@ -101,7 +101,7 @@ class BytePairs:
     """One process's DuckDB tables of a rank file, and the ids of the pieces it has seen."""
 
     LONG = 100  # bytes from which on a piece counts as long
-    TOGETHER = 1 << 20  # bytes of pieces, or of texts, in one query
+    TOGETHER = 1 << 19  # bytes of pieces, or of texts, in one query
 
     def __init__(self, rank_file: str) -> None:
         with open(rank_file, "rb") as lines:
@@ -197,7 +197,7 @@ def _apply(frame: DataFrame, column: str, result: str, body, empty: str | bytes)
             for at in range(0, batch.num_rows, 1000):
                 rows = batch.slice(at, 1000)
                 values = [value or empty for value in rows.column(place).to_pylist()]
-                for group in _groups(values, 2 * BytePairs.TOGETHER):
+                for group in _groups(values, 4 * BytePairs.TOGETHER):
                     made = pa.array(body(values[group]), pa.binary())
                     part = rows.slice(group.start, group.stop - group.start)
                     yield pa.RecordBatch.from_arrays([*part.columns, made], names=names)
