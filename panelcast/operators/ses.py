@@ -5,23 +5,23 @@ starts at y[0] with error 0; each later value first adds (y - level)^2 to the
 error, then moves the level to a*y + (1-a)*level. The fit keeps the constant
 with the least error; on equal error the smallest constant wins.
 
-The recursion is sequential within a series, so parallelism comes from
-machines: each machine's series is gathered into one sorted array and all 19
-constants are folded over it with Spark's higher-order functions, keeping the
-exact arithmetic order (bit-identical to a plain loop). A machine whose series
-is longer than ``max_series`` (a hot machine holding a large share of all
-rows) is instead split into ordered blocks: each block's effect on the level is
-an affine map, the maps are chained per machine to find every block's starting
-level, and the blocks are then folded in parallel. Arrays stay bounded by
-``block_rows`` instead of by the hot machine's size.
+The observations are range-partitioned and sorted by machine, day and arrival,
+so a machine with a large share of all rows is spread over many tasks. Each
+task folds its rows as they stream by and keeps one small summary per slice of
+a series, started from the slice's own first value. A level that comes in
+higher by d leaves every later error lower by d*(1-a)^i, so slices can be
+joined in order without reading their rows again. A series that lies in one
+slice, and the first slice of any other, is folded exactly as stated above.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import datetime as dt
+from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,266 +34,142 @@ ALPHAS = [0.05 + i * ((0.95 - 0.05) / 18) for i in range(19)]
 # Constant reported for a one-value series, where no constant can be chosen.
 SINGLE_VALUE_ALPHA = 0.3
 
-# Series longer than this are fitted block-wise (see module docstring).
-MAX_SERIES = 200_000
-# Rows per block on the block-wise path: a block is a (day, arrival-range) slice of one machine.
-BLOCK_ROWS = 50_000
 
-# Machines above max_series are routed by a literal id list up to this many; beyond it by a join.
-MAX_LISTED_HOT = 1_000
-
-
-def _alphas() -> Column:
-    return F.array(*[F.lit(a) for a in ALPHAS])
-
-
-def _field(name: str):
-    """One-argument lambda extracting a struct field (for ``transform``)."""
-    return lambda x: x[name]
-
-
-def _fold(values: Column, alpha: Column, level: Column, sse: Column) -> Column:
-    """struct<alpha, sse, level> after running the SES recursion over ``values`` from (level, sse).
-
-    The constant rides in the accumulator so the finished struct is the fold's own
-    result: extracting two fields from a fold expression would evaluate it twice.
-    """
-    start = F.struct(alpha.alias("alpha"), sse.alias("sse"), level.alias("level"))
-
-    def step(acc: Column, y: Column) -> Column:
-        a, lvl = acc["alpha"], acc["level"]
-        err = y - lvl
-        return F.struct(
-            a.alias("alpha"),
-            (acc["sse"] + err * err).alias("sse"),
-            (a * y + (1 - a) * lvl).alias("level"),
-        )
-
-    return F.aggregate(values, start, step)
-
-
-def _tail(values: Column) -> Column:
-    """All but the first element (empty for arrays of length 0 or 1)."""
-    n = F.size(values)
-    return F.when(n > 1, F.slice(values, 2, F.greatest(n - 1, F.lit(1)))).otherwise(F.array().cast("array<double>"))
-
-
-def _grid_from_series(values: Column) -> Column:
-    """array<struct<alpha, sse, level>> for all constants over one in-memory series."""
-    first = F.element_at(values, 1)
-    rest = _tail(values)
-    return F.transform(_alphas(), lambda a: _fold(rest, a, first, F.lit(0.0)))
-
-
-def _series_counts(obs: DataFrame) -> DataFrame:
-    return obs.groupBy(K).agg(F.count(F.lit(1)).alias("_n"))
-
-
-def _exact_grids(obs: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """(K, n, last_train_dt, grid_<m>...) with one sorted array per machine."""
-    series = obs.groupBy(K).agg(
-        F.sort_array(F.collect_list(F.struct(D, SEQ, *measures))).alias("_s"),
-        F.max(D).alias("last_train_dt"),
-    )
-    # Each measure's values are projected once, then every constant folds over the same array.
-    values = series.select(
-        K,
-        F.size("_s").cast("long").alias("n"),
-        "last_train_dt",
-        *[F.transform("_s", _field(m)).alias(f"_v_{m}") for m in measures],
-    )
-    return values.select(
-        K, "n", "last_train_dt", *[_grid_from_series(F.col(f"_v_{m}")).alias(f"grid_{m}") for m in measures]
-    )
-
-
-def _chain_block_starts(measures: Sequence[str]):
-    """Per machine, walk its block summaries in order and emit each block's starting levels.
-
-    The input is one row per block (at most a few per day), so the loop runs over
-    a small summary table, vectorised across the 19 constants.
-    """
-
-    def chain(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["_blk_dt", "_blk_b"], kind="stable").reset_index(drop=True)
-        out = {K: pdf[K], "_blk_dt": pdf["_blk_dt"], "_blk_b": pdf["_blk_b"], "_is_first": pdf.index == 0}
-        for m in measures:
-            a_mul = np.stack(pdf[f"_A_{m}"].to_numpy())
-            b_add = np.stack(pdf[f"_B_{m}"].to_numpy())
-            level = np.full(len(ALPHAS), float(pdf[f"_first_{m}"].iloc[0]))
-            starts = np.empty_like(a_mul)
-            for i in range(len(pdf)):
-                starts[i] = level
-                level = a_mul[i] * level + b_add[i]
-            out[f"_start_{m}"] = list(starts)
-        return pd.DataFrame(out)
-
-    return chain
-
-
-def _blocked_grids(obs: DataFrame, measures: Sequence[str], block_rows: int) -> DataFrame:
-    """Same output as :func:`_exact_grids`, for long series, without one array per machine.
-
-    Blocks are (day, row_seq // block_rows) slices: their order matches the
-    series order, and a block never holds more than ``block_rows`` rows.
-    """
-    blocks = (
-        obs.withColumns({"_blk_dt": F.col(D), "_blk_b": F.floor(F.col(SEQ) / block_rows).cast("long")})
-        .groupBy(K, "_blk_dt", "_blk_b")
-        .agg(F.sort_array(F.collect_list(F.struct(D, SEQ, *measures))).alias("_s"))
+class _Slice:
+    """The running fold of one slice of a series: a row per measure, a column per constant."""
+
+    ALPHA = np.array(ALPHAS)
+    KEPT = 1 - ALPHA
+
+    def __init__(self, machine: str, part: int, day: int, seq: int, values: np.ndarray):
+        self.machine, self.part, self.first_day, self.first_seq = machine, part, day, seq
+        self.first, self.last_day, self.n = values, day, 1
+        self.level = np.repeat(values[:, None], len(ALPHAS), axis=1)
+        self.sse = np.zeros_like(self.level)
+        self.lean = np.zeros_like(self.level)  # sum of (1-a)^i * error i
+        self.decay = np.ones(len(ALPHAS))
+
+    def add(self, values: np.ndarray, last_day: int) -> None:
+        """Go on with some rows of values, one column per measure."""
+        for y, moved in zip(values[:, :, None], values[:, :, None] * self.ALPHA, strict=True):
+            error = y - self.level
+            self.sse += error * error
+            self.lean += self.decay * error
+            self.decay = self.decay * self.KEPT
+            self.level = moved + self.KEPT * self.level
+        self.n += len(values)
+        self.last_day = last_day
+
+
+def _slices(obs: DataFrame, measures: Sequence[str], cuts: Sequence[dt.date]) -> DataFrame:
+    """Summaries of slices: at most one per machine, task and span between two days of ``cuts``."""
+    schema = f"{K} string, part int, first_dt date, first_seq bigint, last_dt date, n bigint, " + ", ".join(
+        f"first_{m} double, level_{m} array<double>, sse_{m} array<double>, lean_{m} array<double>" for m in measures
     )
-
-    # Pass 1: each block's affine effect on the level, level_out = A * level_in + B, per constant.
-    def affine(values: Column) -> Column:
-        def per_alpha(a: Column) -> Column:
-            start = F.struct(a.alias("alpha"), F.lit(1.0).alias("A"), F.lit(0.0).alias("B"))
-            return F.aggregate(
-                values,
-                start,
-                lambda acc, y: F.struct(
-                    acc["alpha"].alias("alpha"),
-                    ((1 - acc["alpha"]) * acc["A"]).alias("A"),
-                    (acc["alpha"] * y + (1 - acc["alpha"]) * acc["B"]).alias("B"),
-                ),
+    cut_days = np.array(sorted(cuts), dtype="datetime64[D]").astype(np.int32)
+
+    def as_rows(done: list[_Slice]) -> pa.RecordBatch:
+        columns = [
+            pa.array([s.machine for s in done], pa.string()),
+            pa.array([s.part for s in done], pa.int32()),
+            pa.array([s.first_day for s in done], pa.int32()).cast(pa.date32()),
+            pa.array([s.first_seq for s in done], pa.int64()),
+            pa.array([s.last_day for s in done], pa.int32()).cast(pa.date32()),
+            pa.array([s.n for s in done], pa.int64()),
+        ]
+        names = [K, "part", "first_dt", "first_seq", "last_dt", "n"]
+        for i, m in enumerate(measures):
+            columns.append(pa.array([s.first[i] for s in done], pa.float64()))
+            columns += [pa.array([getattr(s, x)[i] for s in done], pa.list_(pa.float64())) for x in ("level", "sse", "lean")]
+            names += [f"{x}_{m}" for x in ("first", "level", "sse", "lean")]
+        return pa.RecordBatch.from_arrays(columns, names)
+
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current: _Slice | None = None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            machines = batch.column(0)
+            days = batch.column(1).cast(pa.int32()).to_numpy()
+            parts = np.searchsorted(cut_days, days, side="right")
+            values = np.column_stack([c.to_numpy(zero_copy_only=False) for c in batch.columns[3:]])
+            changed = pc.not_equal(machines.slice(1), machines.slice(0, len(machines) - 1)).to_numpy(zero_copy_only=False)
+            starts = np.flatnonzero(np.concatenate([[True], changed | (parts[1:] != parts[:-1])]))
+            done = []
+            for start, end in zip(starts, [*starts[1:], len(days)], strict=True):
+                machine, part = machines[int(start)].as_py(), int(parts[start])
+                if current is None or (current.machine, current.part) != (machine, part):
+                    if current is not None:
+                        done.append(current)
+                    seq = batch.column(2)[int(start)].as_py()
+                    current = _Slice(machine, part, int(days[start]), seq, values[start])
+                    start += 1
+                if start < end:
+                    current.add(values[start:end], int(days[end - 1]))
+            if done:
+                yield as_rows(done)
+        if current is not None:
+            yield as_rows([current])
+
+    ordered = obs.select(K, D, SEQ, *[F.col(m).cast("double").alias(m) for m in measures])
+    ordered = ordered.repartitionByRange(K, D, SEQ).sortWithinPartitions(K, D, SEQ, *measures)
+    return ordered.mapInArrow(fold, schema)
+
+
+def _join_slices(slices: Column, measure: str) -> Column:
+    """array<struct<alpha, sse, level>> of the series that the ordered slices make up."""
+    first = F.element_at(slices, 1)
+    rest = F.slice(slices, F.lit(2), F.size(slices))
+
+    def per_alpha(a: Column, i: Column) -> Column:
+        def step(before: Column, s: Column) -> Column:
+            kept = 1 - before["alpha"]
+            miss = s[f"first_{measure}"] - before["level"]
+            ahead = -kept * miss  # how far the level is above the slice's own after its first value
+            decay = F.pow(kept, s["n"] - 1)
+            squares = (1 - decay * decay) / (1 - kept * kept)
+            sse = s[f"sse_{measure}"][i] - 2 * ahead * s[f"lean_{measure}"][i] + ahead * ahead * squares
+            return F.struct(
+                before["alpha"].alias("alpha"),
+                (before["sse"] + miss * miss + sse).alias("sse"),
+                (s[f"level_{measure}"][i] + decay * ahead).alias("level"),
             )
 
-        return F.transform(_alphas(), per_alpha)
-
-    folded = blocks.select(
-        K,
-        "_blk_dt",
-        "_blk_b",
-        *[F.element_at(F.transform("_s", _field(m)), 1).alias(f"_first_{m}") for m in measures],
-        *[affine(F.transform("_s", _field(m))).alias(f"_aff_{m}") for m in measures],
-    )
-    summaries = folded.select(
-        K,
-        "_blk_dt",
-        "_blk_b",
-        *[f"_first_{m}" for m in measures],
-        *[F.transform(f"_aff_{m}", _field("A")).alias(f"_A_{m}") for m in measures],
-        *[F.transform(f"_aff_{m}", _field("B")).alias(f"_B_{m}") for m in measures],
-    )
-
-    # Pass 2: chain the maps per machine to get each block's starting level.
-    start_schema = ", ".join(
-        [f"{K} string", "_blk_dt date", "_blk_b bigint", "_is_first boolean"]
-        + [f"_start_{m} array<double>" for m in measures]
-    )
-    starts = summaries.groupBy(K).applyInPandas(_chain_block_starts(measures), start_schema)
-
-    # Pass 3: fold each block exactly from its starting level. The series' first block
-    # starts from its own first value, which it does not score.
-    joined = blocks.join(starts, [K, "_blk_dt", "_blk_b"], "inner")
-
-    def block_grid(m: str) -> Column:
-        values = F.col(f"_v_{m}")
-        rest = F.when(F.col("_is_first"), _tail(values)).otherwise(values)
-
-        def per_alpha(a: Column, i: Column) -> Column:
-            start = F.when(F.col("_is_first"), F.element_at(values, 1)).otherwise(F.col(f"_start_{m}")[i])
-            return _fold(rest, a, start, F.lit(0.0))
-
-        return F.transform(_alphas(), per_alpha)
-
-    joined = joined.select(
-        "*", *[F.transform("_s", _field(m)).alias(f"_v_{m}") for m in measures]
-    )
-    per_block = joined.select(
-        K,
-        "_blk_dt",
-        "_blk_b",
-        F.size("_s").alias("_len"),
-        *[block_grid(m).alias(f"_g_{m}") for m in measures],
-    )
-
-    # Combine: errors add up over blocks in block order; the level is the last block's.
-    def combine(m: str) -> Column:
-        ordered = F.col("_parts")
-        last = F.element_at(ordered, -1)[f"_g_{m}"]
-
-        def per_alpha(a: Column, i: Column) -> Column:
-            sse = F.aggregate(ordered, F.lit(0.0), lambda acc, p: acc + p[f"_g_{m}"][i]["sse"])
-            return F.struct(a.alias("alpha"), sse.alias("sse"), last[i]["level"].alias("level"))
-
-        return F.transform(_alphas(), per_alpha)
+        start = F.struct(
+            a.alias("alpha"), first[f"sse_{measure}"][i].alias("sse"), first[f"level_{measure}"][i].alias("level")
+        )
+        return F.aggregate(rest, start, step)
 
-    parts = per_block.groupBy(K).agg(
-        F.sort_array(F.collect_list(F.struct("_blk_dt", "_blk_b", *[f"_g_{m}" for m in measures]))).alias("_parts"),
-        F.sum("_len").cast("long").alias("n"),
-        F.max("_blk_dt").alias("last_train_dt"),
-    )
-    return parts.select(K, "n", "last_train_dt", *[combine(m).alias(f"grid_{m}") for m in measures])
+    return F.transform(F.array(*[F.lit(a) for a in ALPHAS]), per_alpha)
 
 
 def ses_grids(
     obs: DataFrame,
     measures: Sequence[str] = (spec.AMOUNT, spec.COUNT),
-    max_series: int = MAX_SERIES,
-    block_rows: int = BLOCK_ROWS,
+    before: Sequence[dt.date] | None = None,
 ) -> DataFrame:
     """Per machine: series length, last day and, per measure, the (alpha, sse, level) grid.
 
-    Machines with at most ``max_series`` observations take the exact one-array
-    path; longer ones the block-wise path. The routing table holds one count per
-    machine, and only machines above the limit are joined back, so the split
-    costs one extra partial aggregate.
+    With ``before``, one such row per machine and day of the list, fitted on the
+    observations before that day and marked with it in a column ``before``. All
+    of them come from one pass over the observations.
     """
-    counts = _series_counts(obs)
-    long_ids = counts.filter(F.col("_n") > max_series).select(K)
-    # A bounded look at the hot list: a short list becomes a literal filter (no join, no
-    # shuffle of the observations); a long one falls back to semi/anti joins.
-    listed = [r[0] for r in long_ids.limit(MAX_LISTED_HOT + 1).collect()]
-    if not listed:
-        return _exact_grids(obs, measures)
-    if len(listed) <= MAX_LISTED_HOT:
-        is_long = F.col(K).isin(listed)
-        short, long = obs.filter(~is_long), obs.filter(is_long)
-    else:
-        short, long = obs.join(long_ids, K, "left_anti"), obs.join(long_ids, K, "left_semi")
-    return _exact_grids(short, measures).unionByName(_blocked_grids(long, measures, block_rows))
-
-
-def continue_grids(
-    prefix: DataFrame, tail: DataFrame, measures: Sequence[str] = (spec.AMOUNT, spec.COUNT)
-) -> DataFrame:
-    """Grids after appending ``tail`` observations to the series summarised by ``prefix``.
-
-    ``prefix`` is :func:`ses_grids` output for earlier observations; every tail
-    row must come after every prefix row in (day, arrival) order. The fold
-    resumes from each constant's stored level and error, in the same arithmetic
-    order as a fold over the whole series; machines new in the tail start from
-    their own first value, machines absent from it keep their prefix grid.
-    """
-    series = tail.groupBy(K).agg(
-        F.sort_array(F.collect_list(F.struct(D, SEQ, *measures))).alias("_s"),
-        F.max(D).alias("_tail_last"),
+    cuts = sorted(before or [])
+    slices = _slices(obs, measures, cuts)
+    series = slices.groupBy(K).agg(
+        F.sort_array(F.collect_list(F.struct("first_dt", "first_seq", *[c for c in slices.columns if c not in (K, "first_dt", "first_seq")]))).alias("_s")
     )
-    tails = series.select(
-        K, "_tail_last", F.size("_s").cast("long").alias("_tail_n"),
-        *[F.transform("_s", _field(m)).alias(f"_v_{m}") for m in measures],
-    )
-    joined = prefix.join(tails, K, "full")
-    has_prefix = F.col("n").isNotNull()
-    has_tail = F.col("_tail_n").isNotNull()
-
-    def grid(m: str) -> Column:
-        values = F.col(f"_v_{m}")
-        resumed = F.transform(
-            F.col(f"grid_{m}"), lambda g: _fold(values, g["alpha"], g["level"], g["sse"])
-        )
-        return (
-            F.when(has_prefix & has_tail, resumed)
-            .when(has_prefix, F.col(f"grid_{m}"))
-            .otherwise(_grid_from_series(values))
-            .alias(f"grid_{m}")
-        )
-
-    return joined.select(
-        K,
-        (F.coalesce(F.col("n"), F.lit(0)) + F.coalesce(F.col("_tail_n"), F.lit(0))).cast("long").alias("n"),
-        F.greatest(F.col("last_train_dt"), F.col("_tail_last")).alias("last_train_dt"),
-        *[grid(m) for m in measures],
+    keys = [K]
+    if before is not None:
+        days = F.array(*[F.lit(d) for d in cuts]).cast("array<date>")
+        series = series.select(K, "_s", F.explode(days).alias("before"))
+        series = series.withColumn("_s", F.filter("_s", lambda s: s["first_dt"] < F.col("before"))).where(F.size("_s") > 0)
+        keys.append("before")
+    return series.select(
+        *keys,
+        F.aggregate("_s", F.lit(0).cast("long"), lambda n, s: n + s["n"]).alias("n"),
+        F.element_at("_s", -1)["last_dt"].alias("last_train_dt"),
+        *[_join_slices(F.col("_s"), m).alias(f"grid_{m}") for m in measures],
     )
 
 
@@ -335,11 +211,11 @@ def best_fit(grids: DataFrame) -> DataFrame:
     return best.select(K, *[cols[c].alias(c) for c in order], "last_train_dt")
 
 
-def fit_ses(obs: DataFrame, **kwargs) -> DataFrame:
+def fit_ses(obs: DataFrame) -> DataFrame:
     """Fit SES per machine on prepared observations."""
-    return best_fit(ses_grids(obs, **kwargs))
+    return best_fit(ses_grids(obs))
 
 
-def ses_alpha_grid(obs: DataFrame, **kwargs) -> DataFrame:
+def ses_alpha_grid(obs: DataFrame) -> DataFrame:
     """Every machine, measure and constant with its one-step squared error and final level."""
-    return alpha_grid_rows(ses_grids(obs, **kwargs))
+    return alpha_grid_rows(ses_grids(obs))

@@ -105,20 +105,65 @@ def test_ses_trend_error_and_alpha_grid(spark):
     assert len(alphas) == 19 and alphas[7] == 0.05 + 7 * ((0.95 - 0.05) / 18)
 
 
-def test_ses_block_path_matches_one_array_path(spark):
-    """Long series fitted block-wise give the same parameters as the single-array fold."""
-    rows = [
-        (i, D(2024, 1, 1) + dt.timedelta(days=i // 7), "H", float((i * 37) % 101), float(i % 13))
-        for i in range(400)
-    ] + [(1000 + i, D(2024, 3, 1) + dt.timedelta(days=i), "S", float(i % 5), 1.0) for i in range(30)]
-    obs = spark.createDataFrame(rows, "row_seq long, dt date, atm_id string, withdrawn_kwd double, withdraw_count double")
-    whole = {r.atm_id: r for r in ses.fit_ses(obs).collect()}
-    blocked = {r.atm_id: r for r in ses.fit_ses(obs, max_series=100, block_rows=16).collect()}
-    for atm in ("H", "S"):
-        a, b = whole[atm], blocked[atm]
-        assert (a.alpha_kwd, a.alpha_cnt, a.n_used_kwd, a.last_train_dt) == (b.alpha_kwd, b.alpha_cnt, b.n_used_kwd, b.last_train_dt)
-        assert a.ses_level_kwd == pytest.approx(b.ses_level_kwd, rel=1e-12)
-        assert a.ses_level_cnt == pytest.approx(b.ses_level_cnt, rel=1e-12)
+def _plain_ses(values):
+    """(sse, alpha, level) per constant by the stated recursion."""
+    out = []
+    for alpha in ses.ALPHAS:
+        level, sse = values[0], 0.0
+        for y in values[1:]:
+            sse += (y - level) ** 2
+            level = alpha * y + (1 - alpha) * level
+        out.append((sse, alpha, level))
+    return out
+
+
+def _long_and_short_series(spark):
+    """H holds most rows and is parted between tasks; F is flat; T has two values."""
+    rows = [(i, D(2024, 1, 1) + dt.timedelta(days=i // 70), "H", float((i * 37) % 101), float(i % 13)) for i in range(4000)]
+    rows += [(5000 + i, D(2024, 1, 5) + dt.timedelta(days=i), "F", 33.3, 0.1) for i in range(300)]
+    rows += [(6000 + i, D(2024, 1, 7) + dt.timedelta(days=i), "T", 10.0 * (i + 1), 5.0) for i in range(2)]
+    return rows, spark.createDataFrame(
+        rows, "row_seq long, dt date, atm_id string, withdrawn_kwd double, withdraw_count double"
+    )
+
+
+@pytest.fixture
+def many_tasks(spark):
+    """Keep small shuffle partitions apart, so that series are cut as on a cluster."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_ses_of_series_parted_between_tasks_matches_the_plain_recursion(spark, many_tasks):
+    rows, obs = _long_and_short_series(spark)
+    assert ses._slices(obs, ["withdrawn_kwd"], []).filter("atm_id = 'H'").count() > 3
+    fits = {r.atm_id: r for r in ses.fit_ses(obs).collect()}
+    grid = {(r.atm_id, r.measure, r.alpha): r for r in ses.ses_alpha_grid(obs).collect()}
+    for atm in "HFT":
+        for at, measure in ((3, "withdrawn_kwd"), (4, "withdraw_count")):
+            plain = _plain_ses([r[at] for r in rows if r[2] == atm])
+            for sse, alpha, level in plain:
+                found = grid[atm, measure, alpha]
+                assert (found.sse, found.level) == (pytest.approx(sse, rel=1e-12, abs=1e-20), pytest.approx(level, rel=1e-12))
+            best = min(plain)
+            assert fits[atm]["alpha_kwd" if at == 3 else "alpha_cnt"] == best[1]
+        assert fits[atm].n_used_kwd == sum(r[2] == atm for r in rows)
+
+
+def test_ses_before_several_days_equals_separate_fits(spark, many_tasks):
+    _, obs = _long_and_short_series(spark)
+    days = [D(2024, 1, 6), D(2024, 1, 20), D(2024, 12, 31)]
+    together = ses.ses_grids(obs, before=days)
+    for day in days:
+        one = {r.atm_id: r for r in ses.best_fit(together.filter(F.col("before") == F.lit(day))).collect()}
+        alone = {r.atm_id: r for r in ses.fit_ses(obs.filter(F.col("dt") < F.lit(day))).collect()}
+        assert one.keys() == alone.keys()
+        for atm, fit in alone.items():
+            exact = ["alpha_kwd", "alpha_cnt", "n_used_kwd", "last_train_dt"]
+            assert [one[atm][c] for c in exact] == [fit[c] for c in exact]
+            assert one[atm].ses_level_kwd == pytest.approx(fit.ses_level_kwd, rel=1e-12)
+            assert one[atm].ses_level_cnt == pytest.approx(fit.ses_level_cnt, rel=1e-12)
 
 
 def test_trailing_means_stay_within_machine(spark):
