@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from panelcast.llm.words import LOWER, find_words, hash_words, mix, slices
 
 BLOCK_BYTES = 24 << 20
+ROW_TOKENS = 1 << 18  # whole documents of about so many tokens share a row once they are coded
 OCTAVES, ENDINGS = 10, 4
 CLASSES = OCTAVES * ENDINGS
 BUCKETS = 1 << 12  # rows of weights for each of the three features
@@ -94,6 +95,7 @@ def _write_blocks(docs: DataFrame, path: str) -> None:
                 hashes = np.insert(hashes, stops, np.uint64(END))
                 endings = np.insert(_ENDING[texts.data[words.ends - 1]], stops, np.uint8(3))
                 lengths = words.per_text + 1
+                del words  # the largest arrays; the next step needs the room
                 found, first, numbers = np.unique(hashes, return_index=True, return_inverse=True)
                 own = out[texts.first_row : texts.first_row + len(texts)].astype(bool)
                 counts = np.bincount(numbers[np.repeat(~own, lengths)], minlength=len(found))
@@ -152,11 +154,11 @@ def _write_scored(known: DataFrame, docs: DataFrame, totals: Totals, path: str)
         for batch in batches:
             for i in range(batch.num_rows):
                 row = batch.slice(i, 1)
-                doc_ids, out, lengths, numbers, words, endings, at, found = (row.column(c)[0] for c in range(8))
+                doc_ids, out, lengths, numbers, words, endings, places, found = (row.column(c)[0] for c in range(8))
                 words, lengths = words.values.to_numpy(), lengths.values.to_numpy()
                 count = np.zeros(len(words), dtype=np.int64)
-                if at.is_valid:
-                    count[at.values.to_numpy()] = found.values.to_numpy()
+                if places.is_valid:
+                    count[places.values.to_numpy()] = found.values.to_numpy()
                 group = _octave(count, max(totals.tokens, 1)) * ENDINGS + endings.values.to_numpy()
                 group[count == 0] = CLASSES - 1
                 numbers = np.frombuffer(numbers.as_py(), "<u4")
@@ -164,18 +166,22 @@ def _write_scored(known: DataFrame, docs: DataFrame, totals: Totals, path: str)
                 base = np.log10((count + 1) / (totals.tokens + totals.distinct + 1))
                 within = np.log10((count + 1) / np.maximum(totals.mass[group], 1)) if totals.tokens else base * 0
                 codes = (mix(words.view(np.uint64)) % np.uint64(BUCKETS)).astype(np.uint32) << 8 | group.astype(np.uint32)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        _one([doc_ids.values]),
-                        _one([out.values]),
-                        _one([lengths]),
-                        _one([np.add.reduceat((count > 0)[numbers].astype(np.int64), starts)]),
-                        _one([np.add.reduceat(base[numbers], starts)]),
-                        _one([np.add.reduceat(within[numbers], starts)]),
-                        _one([codes[numbers].astype("<u4").tobytes()]),
-                    ],
-                    ["doc_ids", "held_out", "lengths", "known", "base", "within", "codes"],
-                )
+                firsts = np.flatnonzero(np.diff(starts // ROW_TOKENS, prepend=-1))
+                for first, end in zip(firsts, [*firsts[1:], len(lengths)], strict=True):
+                    own = numbers[starts[first] : starts[end - 1] + lengths[end - 1]]
+                    at = starts[first:end] - starts[first]
+                    yield pa.RecordBatch.from_arrays(
+                        [
+                            _one([doc_ids.values[first:end]]),
+                            _one([out.values[first:end]]),
+                            _one([lengths[first:end]]),
+                            _one([np.add.reduceat((count > 0)[own].astype(np.int64), at)]),
+                            _one([np.add.reduceat(base[own], at)]),
+                            _one([np.add.reduceat(within[own], at)]),
+                            _one([codes[own].astype("<u4").tobytes()]),
+                        ],
+                        ["doc_ids", "held_out", "lengths", "known", "base", "within", "codes"],
+                    )
 
     schema = (
         f"doc_ids array<{kind}>, held_out array<boolean>, lengths array<bigint>, known array<bigint>, "
@@ -187,12 +193,14 @@ def _write_scored(known: DataFrame, docs: DataFrame, totals: Totals, path: str)
 
 def _features(codes: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Three rows of weights for each token, from the two tokens before it in its text; and its class."""
-    bucket, place = (codes >> 8).astype(np.int64), np.arange(len(codes)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    one, two = np.zeros_like(bucket), np.zeros_like(bucket)
-    one[1:], two[2:] = bucket[:-1], bucket[:-2]
-    one[place < 1], two[place < 2] = 0, 0
-    both = (one * 31 + two * 17 + 7) % BUCKETS
-    return np.stack([one, two + BUCKETS, both + 2 * BUCKETS]), (codes & 0xFF).astype(np.int64)
+    bucket, starts = (codes >> 8).astype(np.int32), np.cumsum(lengths) - lengths
+    rows = np.zeros((3, len(codes)), dtype=np.int32)
+    rows[0, 1:], rows[1, 2:] = bucket[:-1], bucket[:-2]
+    rows[:2, starts] = 0
+    rows[1, starts[lengths > 1] + 1] = 0
+    rows[2] = (rows[0] * 31 + rows[1] * 17 + 7) % BUCKETS + 2 * BUCKETS
+    rows[1] += BUCKETS
+    return rows, (codes & 0xFF).astype(np.uint8)
 
 
 def _log_chances(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
