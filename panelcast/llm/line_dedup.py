@@ -1,7 +1,8 @@
 """Line dedup: delete later copies of passages that repeat across or within documents.
 
-A passage is a run of whole lines with at least ``min_words`` words. For every shortest
-such run the line with the smallest hash is selected (winnowing): equal runs always select
+A passage is a run of whole lines with at least ``min_words`` words. The shortest such runs that
+begin and that end at each line together cover every passage from its first line to its last.
+In each of them the line with the smallest hash is selected (winnowing): equal runs always select
 equal lines, so a passage that repeats is sure to share a selected line, while most text
 selects few lines. Selected lines that occur only once are dropped by a join on their hash.
 For the others the runs around them, to both sides, are compared by hash; every run but its
@@ -79,12 +80,14 @@ def select_lines(texts: Texts, min_words: int) -> dict[str, object]:
     hashes = hash_words(texts.data, Words(words.starts[low], words.ends[high - 1], words.first))
     owner = np.searchsorted(texts.offsets, breaks[filled], side="right") - 1
     number = filled - np.searchsorted(breaks, texts.offsets[owner])
-    # The shortest run from each line on; a run must end within its text.
+    # The shortest runs from each line on and up to each line; a run must lie within its text.
     total = np.concatenate([[0], np.cumsum(high - low)])
     stop = np.searchsorted(total, total[:-1] + min_words)
-    text_stop = np.searchsorted(owner, owner, side="right")
-    begin = np.flatnonzero(stop <= text_stop)
-    stop = stop[begin]
+    onward = np.flatnonzero(stop <= np.searchsorted(owner, owner, side="right"))
+    begin = np.searchsorted(total, total[1:] - min_words, side="right") - 1
+    upto = np.flatnonzero(begin >= np.searchsorted(owner, owner))
+    places = np.concatenate([onward * len(total) + stop[onward], begin[upto] * len(total) + upto + 1])
+    begin, stop = np.divmod(np.unique(places), len(total))
     sums = np.zeros(len(hashes) + 1, dtype=np.uint64)
     np.cumsum(hashes * powers(BASE, len(hashes)), out=sums[1:])
     run = mix((sums[stop] - sums[begin]) * powers(INVERSE, len(hashes) + 1)[begin])
@@ -95,7 +98,7 @@ def select_lines(texts: Texts, min_words: int) -> dict[str, object]:
         better = hashes[other] <= hashes[chosen[open_runs]]
         chosen[open_runs[better]] = other[better]
         step += 1
-    # Runs move on with their first line, and so does the line they select.
+    # In this order neither end of the runs moves back, and so neither does the line they select.
     heads = np.flatnonzero(np.diff(chosen, prepend=-1))
     runs = pa.StructArray.from_arrays(
         [

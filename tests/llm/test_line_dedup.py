@@ -17,7 +17,7 @@ def dedup(spark, texts, min_words=40):
 
 
 def expected(texts, min_words):
-    """Delete every shortest run of enough words that occurred before."""
+    """Delete every run of enough words, however long, that occurred before."""
     seen, out = {}, {}
     for name, text in sorted((t for t in texts if t[0] is not None), key=lambda t: t[0]):
         lines = (text or "").split("\n")
@@ -32,7 +32,6 @@ def expected(texts, min_words):
                     first = seen.setdefault(key, (name, full[k], full[stop]))
                     if first[0] != name or full[k] > first[2]:
                         cut |= set(range(full[k], full[stop] + 1))
-                    break
         out[name] = None if text is None else "\n".join(line for i, line in enumerate(lines) if i not in cut)
     return out
 
@@ -58,6 +57,12 @@ def test_later_copies_go_and_the_rest_stays(spark):
     assert found[22] == "x\ny\n" and found[12] == texts[4][1]
 
 
+def test_a_passage_goes_up_to_its_last_line(spark):
+    passage = " ".join(["long"] * 59) + "\n" + " ".join(["short"] * 18)
+    found = {row.doc_id: row.text for row in dedup(spark, [(1, passage), (2, f"own start\n{passage}\nown end")])}
+    assert found == {1: passage, 2: "own start\nown end"}
+
+
 def test_random_lines(spark):
     import random
 
