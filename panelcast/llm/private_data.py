@@ -22,7 +22,7 @@ EMAIL = r"[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 IP = r"\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}"
 DATE = r"\d{4}-\d{2}-\d{2}"
 SOCIAL = r"\d{3}-\d{2}-\d{4}"
-PHONE = r"(?:\+1[ .-]?)?(?:\([2-9]\d{2}\) ?|[2-9]\d{2}[ .-])[2-9]\d{2}[ .-]\d{4}"
+PHONE = r"(?:\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}|(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4})"
 CARD = r"\d(?:[ -]?\d){12,18}"
 ANY = rf"(?:(?<![A-Za-z0-9])|(?=\+))(?:{EMAIL}|{IP}|{DATE}|{SOCIAL}|{PHONE}|{CARD})(?![A-Za-z0-9])"
 
@@ -122,12 +122,9 @@ def _social(value: Column, key: str) -> Column:
 
 
 def _phone(value: Column, key: str) -> Column:
-    """Ten digits after an optional country code; area and exchange begin with 2 to 9."""
+    """Ten digits of any value after an optional country code."""
     digits = _numbers(_digits(value))
-    own = F.slice(digits, -10, 10)
-    least = F.array(*[F.lit(2 if i in (0, 3) else 0) for i in range(10)])
-    moved = permute(F.zip_with(own, least, lambda a, b: a - b), F.transform(least, lambda x: 10 - x), key)
-    new = F.zip_with(moved, least, lambda a, b: a + b)
+    new = permute(F.slice(digits, -10, 10), F.array_repeat(F.lit(10), 10), key)
     return _refill(value, F.concat(F.slice(digits, 1, F.size(digits) - 10), new))
 
 

@@ -14,7 +14,7 @@ VALUES = {
     "192.168.10.7": r"\d+\.\d+\.\d+\.\d+",
     "1987-02-28": r"\d{4}-\d\d-\d\d",
     "123-45-6789": r"\d{3}-\d\d-\d{4}",
-    "+1 (437) 555-0689": r"\+1 \([2-9]\d\d\) [2-9]\d\d-\d{4}",
+    "+1 (437) 555-0689": r"\+1 \(\d{3}\) \d{3}-\d{4}",
     "Ann.lee77@mail1.example.com": r"[A-Z][a-z]{2}\.[a-z]{3}\d\d@mail1\.example\.com",
 }
 INVALID = ["4111111111111112", "300.1.1.1", "1987-02-30", "000-12-3456", "x1987-02-28", "12345", "no one"]
@@ -39,6 +39,16 @@ def test_values_are_replaced_in_place(spark):
     assert again.text != rows[0].text
 
 
+def test_phone_numbers_with_any_digits(spark):
+    # Made-up numbers.
+    texts = ["+1 (152) 555-8590", "(052) 155-8590", "152-055-8590", "152.555.8590", "+11525558590"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = private_data.pseudonymize(docs, "key").orderBy("doc_id").collect()
+    assert [r.n_replaced for r in rows] == [1] * len(texts)
+    assert [re.sub(r"\d", "0", r.text[2:]) for r in rows] == [re.sub(r"\d", "0", t[2:]) for t in texts]
+    assert re.sub(r"\D", "", rows[0].text) == re.sub(r"\D", "", rows[4].text) != "11525558590"
+
+
 def test_permutation_is_one_to_one(spark):
     grid = spark.range(7 * 5 * 4).select(F.array(F.expr("id % 7"), F.expr("id div 7 % 5"), F.expr("id div 35")).alias("x"))
     moved = grid.select("x", private_data.permute(F.col("x"), F.array(F.lit(7), F.lit(5), F.lit(4)), "key").alias("y")).collect()
