@@ -1,8 +1,8 @@
 """Benchmark decontamination: find documents that contain benchmark passages, edits allowed.
 
-Spaced seeds: a fixed mask picks some word positions of a short span and ignores the rest,
+Spaced seeds: a mask picks some word positions of a short span and ignores the rest,
 so two spans give the same hash although words at ignored positions differ. Every span of
-every text is hashed under the mask and joined with the benchmark's hashes. A hit fixes how
+every text is hashed under several masks and joined with the benchmark's hashes. A hit fixes how
 the two texts line up; along that line all words of the benchmark item are then compared.
 Everything is a DataFrame expression.
 """
@@ -12,8 +12,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A passage of 16 words with one substituted word always keeps a span that the mask matches.
-MASK = "110110101"
+# However the changed words lie in an item of 9 to 18 words, one of these masks matches while 60% are the same.
+# Longer items can be cut into parts of such lengths, and at least one part has its 60% too.
+MASKS = (
+    "11011",
+    "10100011",
+    "111001",
+    "1001011",
+    "11101",
+    "110000101",
+    "100010011",
+    "11010001",
+    "101011",
+    "101000011",
+    "100010101",
+    "100000111",
+)
+LEAST_WORDS = 9
 BROADCAST_SEEDS = 4_000_000  # at most 16 bytes each in a broadcast; more are joined by shuffle
 
 
@@ -24,11 +39,16 @@ def word_hashes(text: Column) -> Column:
 
 
 def _seeds(texts: DataFrame, name: str) -> DataFrame:
-    """(name, seed, place) of every span of a text's ``words``; none for texts shorter than a span."""
-    last = F.size("words") - len(MASK)
-    places = texts.select(name, "words", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))).alias("place"))
-    picked = [F.get("words", F.col("place") + i) for i, mark in enumerate(MASK) if mark == "1"]
-    return places.select(name, "place", F.xxhash64(*picked).alias("seed"))
+    """(name, seed, place) of every span of a text's ``words`` under every mask that fits in there."""
+    size = F.size("words")
+    places = texts.select(name, "words", F.explode(F.when(size > 0, F.sequence(F.lit(0), size - 1))).alias("place"))
+
+    def seed(number: int, mask: str) -> Column:
+        picked = [F.get("words", F.col("place") + i) for i, mark in enumerate(mask) if mark == "1"]
+        return F.when(picked[-1].isNotNull(), F.xxhash64(F.lit(number), *picked))
+
+    seeds = F.array(*[seed(number, mask) for number, mask in enumerate(MASKS)])
+    return places.select(name, "place", F.explode(seeds).alias("seed")).where("seed is not null")
 
 
 def find_overlaps(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.6, min_words: int = 20) -> DataFrame:
@@ -36,10 +56,10 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.6,
 
     An item counts as found where, lined up at word ``place`` of the document, at least
     ``min_share`` of its words or ``min_words`` words are the same. One row is given for each
-    document and item, at the best place. Items shorter than a mask are too short to be evidence
-    and are never found; null and empty texts match nothing; rows that repeat an id count once.
+    document and item, at the best place. Items of fewer than ``LEAST_WORDS`` words are too short to be
+    evidence and are never found; null and empty texts match nothing; rows that repeat an id count once.
     """
-    items = benchmark.select("item_id", word_hashes(F.col("text")).alias("words"))
+    items = benchmark.select("item_id", word_hashes(F.col("text")).alias("words")).where(F.size("words") >= LEAST_WORDS)
     seeds = _seeds(items, "item_id").withColumnRenamed("place", "item_place")
     if seeds.count() <= BROADCAST_SEEDS:
         seeds = F.broadcast(seeds)

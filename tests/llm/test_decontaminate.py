@@ -55,6 +55,20 @@ def test_any_single_substitution_in_sixteen_words_is_found(spark):
     assert find_overlaps(*frames(spark, docs, [(1, " ".join(item))])).count() == 16
 
 
+def test_items_with_many_substitutions_are_found(spark):
+    items = {n: prose(n) for n in (9, 16, 20, 37, 59)}
+    docs = []
+    for words in items.values():
+        docs.append(["changed" if i % 4 == 3 else w for i, w in enumerate(words)])
+        for share in (0.2, 0.3, 0.4):
+            for _ in range(40):
+                gone = _pick.sample(range(len(words)), int(share * len(words)))
+                docs.append(["changed" if i in gone else w for i, w in enumerate(words)])
+    texts = [(i, " ".join(prose(5) + words + prose(5))) for i, words in enumerate(docs)]
+    found = find_overlaps(*frames(spark, texts, [(n, " ".join(words)) for n, words in items.items()])).collect()
+    assert sorted((r.doc_id, r.item_id, r.place) for r in found) == [(i, len(words), 5) for i, words in enumerate(docs)]
+
+
 def test_empty_tables(spark):
     assert find_overlaps(*frames(spark, [], [(1, "a b")])).count() == 0
     assert find_overlaps(*frames(spark, [(1, "a b")], [])).count() == 0
