@@ -23,7 +23,12 @@ IP = r"\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}"
 DATE = r"\d{4}-\d{2}-\d{2}"
 SOCIAL = r"\d{3}-\d{2}-\d{4}"
 PHONE = r"(?:\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}|(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4})"
-CARD = r"\d(?:[ -]?\d){12,18}"
+# Card numbers in their usual layouts, perhaps with a last short group that may or may not belong to them.
+CARD_LAYOUT = r"(?:\d{13,19}|\d{4}[ -]\d{4}[ -]\d{4}[ -]\d{4}|\d{4}[ -]\d{6}[ -]\d{4,5})(?![A-Za-z0-9])"
+LAST_GROUP = r"(?:[ -]\d{1,3}(?![ .-]?\d)(?=\W?(?:\s|$)))?"
+# In any other layout a number ends before a group that begins a value of its own.
+OTHER_VALUE = rf"(?:{CARD_LAYOUT}|(?:{IP}|{DATE}|{SOCIAL}|{PHONE})(?![A-Za-z0-9]))"
+CARD = rf"(?:{CARD_LAYOUT}{LAST_GROUP}|\d(?:(?:[ -](?!{OTHER_VALUE}))?\d){{12,18}})"
 ANY = rf"(?:(?<![A-Za-z0-9])|(?=\+))(?:{EMAIL}|{IP}|{DATE}|{SOCIAL}|{PHONE}|{CARD})(?![A-Za-z0-9])"
 
 
@@ -129,6 +134,13 @@ def _phone(value: Column, key: str) -> Column:
 
 
 def _card(value: Column, key: str) -> Column:
+    """A number in a usual layout without the group after it, or else, if that is valid, all of the value."""
+    own = F.regexp_extract(value, f"^{CARD_LAYOUT}", 0)
+    rest = F.substr(value, F.length(own) + 1)
+    return F.coalesce(F.when(rest != value, F.concat(_card_number(own, key), rest)), F.when(rest != "", _card_number(value, key)))
+
+
+def _card_number(value: Column, key: str) -> Column:
     """The last digit follows from the others, so that the pseudonym is a valid number too."""
     digits = _numbers(_digits(value))
     own = F.slice(digits, 1, F.size(digits) - 1)

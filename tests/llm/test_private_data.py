@@ -49,6 +49,23 @@ def test_phone_numbers_with_any_digits(spark):
     assert re.sub(r"\D", "", rows[0].text) == re.sub(r"\D", "", rows[4].text) != "11525558590"
 
 
+def test_card_numbers_beside_other_numbers(spark):
+    # Made-up numbers; the stars stand for the card number.
+    card, other = "4111 1111 1111 1111", "3782 822463 10005"
+    texts = ["* 12/27", "* 123", "2 *", "12 34 * 123.", "* 12-27", "* 5 6", "7 8 9 *, 10"]
+    texts = [t.replace("*", c) for c in (card, card.replace(" ", ""), card.replace(" ", "-"), other) for t in texts]
+    more = [f"{card} {card}", f"{card} 123-45-6789", "2 123-45-6789 555", "6011 0000 0000 0000 118", "41111 11111 11111 1"]
+    docs = spark.createDataFrame(list(enumerate(texts + more)), "doc_id long, text string")
+    rows = private_data.pseudonymize(docs, "key").orderBy("doc_id").collect()
+    for row, text in zip(rows, texts, strict=False):
+        own = max(re.findall(r"\d{4}[ -]?\d{4}[ -]?\d{4}[ -]?\d{4}|\d{4} \d{6} \d{5}", text), key=len)
+        before, after = text.split(own)
+        new = row.text[len(before) : len(before) + len(own)]
+        assert row.n_replaced == 1 and row.text == before + new + after and new != own and luhn(new) % 10 == 0
+    assert luhn(more[3]) % 10 == 0 != luhn(more[3][:19]) % 10
+    assert [r.n_replaced for r in rows[len(texts) :]] == [2, 2, 1, 1, 1]
+
+
 def test_permutation_is_one_to_one(spark):
     grid = spark.range(7 * 5 * 4).select(F.array(F.expr("id % 7"), F.expr("id div 7 % 5"), F.expr("id div 35")).alias("x"))
     moved = grid.select("x", private_data.permute(F.col("x"), F.array(F.lit(7), F.lit(5), F.lit(4)), "key").alias("y")).collect()
