@@ -132,14 +132,17 @@ def _judge_slice(texts: Texts, limits: QualityLimits) -> dict[str, np.ndarray]:
 
 
 def _bad_chunks(text: bytes, squeeze, limits: QualityLimits) -> float:
-    """Share of whole chunks outside the chunk band; a text below two chunks has none to judge."""
+    """Share of chunks outside the chunk band; a text below two chunks has none to judge.
+
+    Where the last chunk would be shorter than the others, it begins earlier.
+    """
     size = limits.chunk_bytes
-    count = len(text) // size
-    if count < 2:
+    if len(text) < 2 * size:
         return 0.0
     low, high = limits.chunk_band
-    outside = sum(not low <= len(squeeze(text[i * size : (i + 1) * size])) / size <= high for i in range(count))
-    return outside / count
+    starts = [min(at, len(text) - size) for at in range(0, len(text), size)]
+    outside = sum(not low <= len(squeeze(text[at : at + size])) / size <= high for at in starts)
+    return outside / len(starts)
 
 
 def _words_in_repeats(texts: Texts, words) -> np.ndarray:
