@@ -21,6 +21,7 @@ from panelcast.llm import (
     secrets,
     token_files,
     toxicity,
+    whitening,
 )
 from panelcast.sources import work_dir
 
@@ -119,3 +120,32 @@ def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, tables: str) -> DataFrame:
     """Log probabilities of every document under a unigram and a maximum-entropy model of the corpus."""
     return language_model.score_texts(_table(spark, tables, "documents"), work_dir(spark, "language_model"))
+
+
+def whitened_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """Every usable embedding's first eight whitened coordinates, on a scale of 1/1024 and far from 0.
+
+    ``deviation`` is the vector's exact squared distance from the mean, times n squared; null beyond a long.
+    """
+    scaled = F.transform("embedding", lambda c: F.floor(1024 * c.cast("double")) + 100_000)
+    usable = _table(spark, tables, "embeddings").where(whitening.usable(F.col("embedding")))
+    vectors = usable.select("vec_id", scaled.alias("x"))
+    model = whitening.fit_whitening(vectors, f"{work_dir(spark, 'whitening')}/blocks", "x")
+    if model is None:
+        columns = "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
+        return spark.createDataFrame([], columns)
+    length = F.size("x") == len(model.mean)
+    sums = vectors.where(length).agg(*[F.sum(F.col("x")[i]) for i in range(len(model.mean))]).first()
+    off = F.zip_with("x", F.array(*[F.lit(s) for s in sums]), lambda c, s: F.try_subtract(F.try_multiply(F.lit(model.n).cast("long"), c), s))
+    deviation = F.aggregate(off, F.lit(0).cast("long"), lambda total, c: F.try_add(total, F.try_multiply(c, c)))
+    found = whitening.whiten(vectors.where(length).withColumn("deviation", deviation), model, "x")
+    explained = F.array(*[F.lit(float(share)) for share in model.explained])
+    return found.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        explained[F.col("place")].alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
