@@ -20,7 +20,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, StructField, StructType
 
-CACHED_PIECES = 1_000_000  # distinct pieces whose ids a worker remembers before it starts afresh
+CACHED_PIECES = 1_000_000  # distinct pieces whose ids a worker remembers; beyond it, only those of the texts at hand
 
 # The split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -106,7 +106,7 @@ class BytePairs:
     def __init__(self, rank_file: str) -> None:
         with open(rank_file, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self._db = duckdb.connect(config={"threads": 1, "memory_limit": "600MB"})
+        self._db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
         tokens = pa.table({"id": pa.array(ranks.values(), pa.int32()), "bytes": [token.hex().upper() for token in ranks]})
         self._query("CREATE TABLE vocabulary AS SELECT * FROM tokens", tokens=tokens)
         self._query(MERGES)
@@ -124,10 +124,11 @@ class BytePairs:
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         split = [self._split(text) for text in texts]
+        needed = set().union(*split)
         if len(self._known) > CACHED_PIECES:
-            self._known.clear()
+            self._known = {piece: self._known[piece] for piece in needed & self._known.keys()}
         short, long, size = [], [], 0
-        for piece in set().union(*split).difference(self._known):
+        for piece in needed.difference(self._known):
             raw = piece.encode()
             if raw in self._tokens:
                 self._known[piece] = self._tokens[raw]

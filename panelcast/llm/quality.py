@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from panelcast.llm.words import Texts, find_words, hash_windows, hash_words, slices
 
@@ -67,14 +68,13 @@ def quality_report(docs: DataFrame, limits: QualityLimits = QualityLimits()) ->
 
 
 def keep_good(docs: DataFrame, limits: QualityLimits = QualityLimits()) -> DataFrame:
-    """The rows of ``docs`` that pass, with all their columns unchanged."""
-    place = docs.columns.index("text")
+    """The rows of ``docs`` that pass, with all their columns unchanged; only the verdicts come back from Python."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(pa.array(_judge(batch.column(place), limits)["kept"]))
+    @F.arrow_udf("boolean")
+    def good(text: pa.Array) -> pa.Array:
+        return pa.array(_judge(text, limits)["kept"].astype(bool))
 
-    return docs.mapInArrow(run, docs.schema)
+    return docs.where(good("text"))
 
 
 def _id_type(docs: DataFrame) -> str:
