@@ -35,10 +35,14 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def encode_and_decode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The ids of every document, and the text that they decode to: doc_id, ids, text."""
+    """The ids of every document, and the text that they decode to: doc_id, ids, text.
+
+    The ids are written before they are decoded: in one stage, both steps would keep Python processes of their own.
+    """
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    encoded = byte_pairs.encode_texts(docs.select("doc_id", "text"), ranks).select("doc_id", "ids")
-    return byte_pairs.decode_ids(encoded, ranks).selectExpr("doc_id", "ids", "decode(decoded, 'UTF-8') as text")
+    path = work_dir(spark, "ids")
+    byte_pairs.encode_texts(docs.select("doc_id", "text"), ranks).select("doc_id", "ids").write.parquet(path)
+    return byte_pairs.decode_ids(spark.read.parquet(path), ranks).selectExpr("doc_id", "ids", "decode(decoded, 'UTF-8') as text")
 
 
 STAGES = [
