@@ -22,10 +22,12 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast import spec
+from panelcast.operators.quantiles import exact_quantiles
 
 K, D, SEQ = spec.ENTITY, spec.DAY, spec.ORDER
 
@@ -35,30 +37,69 @@ ALPHAS = [0.05 + i * ((0.95 - 0.05) / 18) for i in range(19)]
 SINGLE_VALUE_ALPHA = 0.3
 
 
-class _Slice:
-    """The running fold of one slice of a series: a row per measure, a column per constant."""
+class _Slices:
+    """Running folds of neighbouring slices: for each a row per measure and a column per constant."""
 
     ALPHA = np.array(ALPHAS)
     KEPT = 1 - ALPHA
+    STATE = ("level", "sse", "lean")
 
-    def __init__(self, machine: str, part: int, day: int, seq: int, values: np.ndarray):
-        self.machine, self.part, self.first_day, self.first_seq = machine, part, day, seq
-        self.first, self.last_day, self.n = values, day, 1
-        self.level = np.repeat(values[:, None], len(ALPHAS), axis=1)
+    def __init__(self, first: np.ndarray):
+        self.first = first
+        self.level = np.repeat(first[:, :, None], len(ALPHAS), axis=2)
         self.sse = np.zeros_like(self.level)
         self.lean = np.zeros_like(self.level)  # sum of (1-a)^i * error i
-        self.decay = np.ones(len(ALPHAS))
-
-    def add(self, values: np.ndarray, last_day: int) -> None:
-        """Go on with some rows of values, one column per measure."""
-        for y, moved in zip(values[:, :, None], values[:, :, None] * self.ALPHA, strict=True):
-            error = y - self.level
-            self.sse += error * error
-            self.lean += self.decay * error
-            self.decay = self.decay * self.KEPT
-            self.level = moved + self.KEPT * self.level
-        self.n += len(values)
-        self.last_day = last_day
+        self.decay = np.ones((len(first), 1, len(ALPHAS)))
+
+    def fold(self, values: np.ndarray, begins: np.ndarray, sizes: np.ndarray) -> None:
+        """Go on with ``sizes`` rows of ``values`` for each slice: all slices take their next row together."""
+        order = np.argsort(-sizes, kind="stable")
+        level, sse, lean, decay = (state[order] for state in (self.level, self.sse, self.lean, self.decay))
+        for k, rows in in_step(begins[order], sizes[order]):
+            y = values[rows][:, :, None]
+            error = y - level[:k]
+            sse[:k] += error * error
+            lean[:k] += decay[:k] * error
+            decay[:k] *= self.KEPT
+            level[:k] = y * self.ALPHA + self.KEPT * level[:k]
+        self.level[order], self.sse[order], self.lean[order], self.decay[order] = level, sse, lean, decay
+
+
+def in_step(begins: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Walk through runs of rows side by side, the longest first: how many still have a row, and those rows."""
+    left = len(sizes)
+    for place in range(int(sizes[0]) if left else 0):
+        while sizes[left - 1] <= place:
+            left -= 1
+        yield left, begins[:left] + place
+
+
+def together(batches: Iterator[pa.RecordBatch], rows: int = 1 << 17) -> Iterator[pa.Table]:
+    """Join small batches into tables of about ``rows`` rows, so that many series are folded at once."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(b.num_rows for b in held) >= rows:
+            yield pa.Table.from_batches(held).combine_chunks()
+            held = []
+    if sum(b.num_rows for b in held):
+        yield pa.Table.from_batches(held).combine_chunks()
+
+
+def run_starts(*keys: np.ndarray | pa.ChunkedArray) -> np.ndarray:
+    """The rows at which any of the columns changes, with the first."""
+    changed = np.zeros(len(keys[0]), dtype=bool)
+    changed[:1] = True
+    for key in keys:
+        differs = key[1:] != key[:-1] if isinstance(key, np.ndarray) else pc.not_equal(key.slice(1), key.slice(0, len(key) - 1)).to_numpy()
+        changed[1:] |= differs
+    return np.flatnonzero(changed)
+
+
+def _in_order(obs: DataFrame, *columns: str) -> DataFrame:
+    """The observations in the order of their series, spread over tasks by their number only."""
+    ordered = obs.select(K, D, SEQ, *[F.col(c).cast("double").alias(c) for c in columns])
+    return ordered.repartitionByRange(K, D, SEQ).sortWithinPartitions(K, D, SEQ, *columns)
 
 
 def _slices(obs: DataFrame, measures: Sequence[str], cuts: Sequence[dt.date]) -> DataFrame:
@@ -68,52 +109,47 @@ def _slices(obs: DataFrame, measures: Sequence[str], cuts: Sequence[dt.date]) ->
     )
     cut_days = np.array(sorted(cuts), dtype="datetime64[D]").astype(np.int32)
 
-    def as_rows(done: list[_Slice]) -> pa.RecordBatch:
-        columns = [
-            pa.array([s.machine for s in done], pa.string()),
-            pa.array([s.part for s in done], pa.int32()),
-            pa.array([s.first_day for s in done], pa.int32()).cast(pa.date32()),
-            pa.array([s.first_seq for s in done], pa.int64()),
-            pa.array([s.last_day for s in done], pa.int32()).cast(pa.date32()),
-            pa.array([s.n for s in done], pa.int64()),
-        ]
-        names = [K, "part", "first_dt", "first_seq", "last_dt", "n"]
+    def as_rows(keys: dict[str, pa.Array], done: _Slices, some: slice) -> pa.RecordBatch:
+        columns = {name: column[some] for name, column in keys.items()}
         for i, m in enumerate(measures):
-            columns.append(pa.array([s.first[i] for s in done], pa.float64()))
-            columns += [pa.array([getattr(s, x)[i] for s in done], pa.list_(pa.float64())) for x in ("level", "sse", "lean")]
-            names += [f"{x}_{m}" for x in ("first", "level", "sse", "lean")]
-        return pa.RecordBatch.from_arrays(columns, names)
+            columns[f"first_{m}"] = pa.array(done.first[some, i])
+            for name in done.STATE:
+                flat = getattr(done, name)[some, i]
+                ends = np.arange(len(flat) + 1, dtype=np.int32) * len(ALPHAS)
+                columns[f"{name}_{m}"] = pa.ListArray.from_arrays(pa.array(ends), pa.array(flat.ravel()))
+        return pa.RecordBatch.from_pydict(columns)
 
     def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current: _Slice | None = None
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            machines = batch.column(0)
-            days = batch.column(1).cast(pa.int32()).to_numpy()
-            parts = np.searchsorted(cut_days, days, side="right")
-            values = np.column_stack([c.to_numpy(zero_copy_only=False) for c in batch.columns[3:]])
-            changed = pc.not_equal(machines.slice(1), machines.slice(0, len(machines) - 1)).to_numpy(zero_copy_only=False)
-            starts = np.flatnonzero(np.concatenate([[True], changed | (parts[1:] != parts[:-1])]))
-            done = []
-            for start, end in zip(starts, [*starts[1:], len(days)], strict=True):
-                machine, part = machines[int(start)].as_py(), int(parts[start])
-                if current is None or (current.machine, current.part) != (machine, part):
-                    if current is not None:
-                        done.append(current)
-                    seq = batch.column(2)[int(start)].as_py()
-                    current = _Slice(machine, part, int(days[start]), seq, values[start])
-                    start += 1
-                if start < end:
-                    current.add(values[start:end], int(days[end - 1]))
-            if done:
-                yield as_rows(done)
-        if current is not None:
-            yield as_rows([current])
-
-    ordered = obs.select(K, D, SEQ, *[F.col(m).cast("double").alias(m) for m in measures])
-    ordered = ordered.repartitionByRange(K, D, SEQ).sortWithinPartitions(K, D, SEQ, *measures)
-    return ordered.mapInArrow(fold, schema)
+        last: tuple[dict[str, pa.Array], _Slices] | None = None  # may go on in the next table
+        for table in together(batches):
+            machines, days = table.column(0), table.column(1).cast(pa.int32()).to_numpy()
+            parts = np.searchsorted(cut_days, days, side="right").astype(np.int32)
+            values = np.column_stack([c.to_numpy() for c in table.columns[3:]])
+            starts = run_starts(machines, parts)
+            sizes = np.diff([*starts, len(days)])
+            slices, begins, n = _Slices(values[starts]), starts + 1, sizes.copy()
+            keys = {K: machines.take(starts).combine_chunks(), "part": pa.array(parts[starts]), "first_dt": table.column(1).take(starts).combine_chunks()}
+            keys["first_seq"] = table.column(2).take(starts).combine_chunks()
+            if last is not None:
+                before, open_slice = last
+                if (before[K][0], before["part"][0]) == (keys[K][0], keys["part"][0]):
+                    for name in ("first", "decay", *slices.STATE):
+                        getattr(slices, name)[0] = getattr(open_slice, name)[-1]
+                    begins[0] -= 1
+                    n[0] += before["n"][0].as_py()
+                    for name in ("first_dt", "first_seq"):
+                        keys[name] = pa.concat_arrays([before[name], keys[name][1:]])
+                else:
+                    yield as_rows(before, open_slice, slice(-1, None))
+            slices.fold(values, begins, starts + sizes - begins)
+            keys |= {"last_dt": table.column(1).take(starts + sizes - 1).combine_chunks(), "n": pa.array(n.astype(np.int64))}
+            if len(starts) > 1:
+                yield as_rows(keys, slices, slice(0, -1))
+            last = {name: column[-1:] for name, column in keys.items()}, slices
+        if last is not None:
+            yield as_rows(*last, slice(-1, None))
+
+    return _in_order(obs, *measures).mapInArrow(fold, schema)
 
 
 def _join_slices(slices: Column, measure: str) -> Column:
@@ -219,3 +255,77 @@ def fit_ses(obs: DataFrame) -> DataFrame:
 def ses_alpha_grid(obs: DataFrame) -> DataFrame:
     """Every machine, measure and constant with its one-step squared error and final level."""
     return alpha_grid_rows(ses_grids(obs))
+
+
+def one_step_errors(obs: DataFrame, measure: str, alphas: DataFrame, path: str) -> DataFrame:
+    """Every observation after a machine's first, less the level just before it: atm_id, error.
+
+    ``alphas`` has each machine's constant as ``alpha``. A busy machine's series is spread over tasks. Each
+    folds its slice from the slice's own first value and writes that to ``path``; the true levels at the
+    slices' starts are then handed on from slice to slice, and correct the errors after them.
+    """
+
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, last = TaskContext.get().partitionId(), None
+        for table in together(batches):
+            machines, (y, alpha) = table.column(0), (c.to_numpy() for c in table.columns[3:])
+            starts = run_starts(machines)
+            sizes = np.diff([*starts, len(y)])
+            place = np.arange(len(y)) - np.repeat(starts, sizes)
+            level, kept, begins = y[starts], 1 - alpha[starts], starts + 1
+            error, levels = y.copy(), y.copy()
+            if last is not None and last[0] == machines[0].as_py():
+                place[: sizes[0]] += last[1]
+                level[0], begins[0] = last[2], 0
+            order = np.argsort(begins - starts - sizes, kind="stable")
+            level, kept = level[order], kept[order]
+            for k, rows in in_step(begins[order], (starts + sizes - begins)[order]):
+                error[rows] = y[rows] - level[:k]
+                level[:k] = alpha[rows] * y[rows] + kept[:k] * level[:k]
+                levels[rows] = level[:k]
+            decay = np.power(1 - alpha, np.maximum(place - 1, 0))
+            last = machines[-1].as_py(), int(place[-1]) + 1, levels[-1]
+            columns = [machines.combine_chunks(), pa.array(np.full(len(y), part, dtype=np.int32)), pa.array(place), *map(pa.array, (error, decay, levels))]
+            yield pa.RecordBatch.from_arrays(columns, [K, "part", "place", "error", "decay", "level"])
+
+    joined = obs.join(alphas.select(K, "alpha"), K)
+    schema = f"{K} string, part int, place bigint, error double, decay double, level double"
+    _in_order(joined, measure, "alpha").mapInArrow(fold, schema).write.parquet(path)
+    rows = obs.sparkSession.read.parquet(path)
+
+    # In a slice's first row, error is the value itself.
+    slices = rows.groupBy(K, "part").agg(
+        F.min_by("error", "place").alias("first"), F.max_by("level", "place").alias("last"), F.max("place").alias("more")
+    )
+    series = slices.groupBy(K).agg(F.sort_array(F.collect_list(F.struct("part", "first", "last", "more"))).alias("slices"))
+    series = series.join(alphas.select(K, (1 - F.col("alpha")).alias("kept")), K)
+
+    def hand_on(done: Column, own: Column) -> Column:
+        start = F.element_at(done, -1)["end"]
+        ahead = F.coalesce(F.col("kept") * (start - own["first"]), F.lit(0.0))
+        end = own["last"] + ahead * F.pow("kept", own["more"])
+        return F.concat(done, F.array(F.struct(own["part"].alias("part"), start.alias("start"), ahead.alias("ahead"), end.alias("end"))))
+
+    nothing = F.array(F.struct(F.lit(-1).alias("part"), *[F.lit(None).cast("double").alias(c) for c in ("start", "ahead", "end")]))
+    starts = series.select(K, F.inline(F.aggregate("slices", nothing, hand_on)))
+    true_error = F.when(F.col("place") == 0, F.col("error") - F.col("start")).otherwise(F.col("error") - F.col("ahead") * F.col("decay"))
+    return rows.join(starts, [K, "part"]).select(K, true_error.alias("error")).where("error is not null")
+
+
+def forecast_ranges(obs: DataFrame, path: str, low: float = 0.05, high: float = 0.95) -> DataFrame:
+    """Each machine's amount forecast, and the range that its past one-step errors give it.
+
+    The range runs from the ``low`` to the ``high`` quantile of the errors, added to the forecast, and not below
+    0. A machine with one observation has no errors and no range. ``path`` takes the fit and the errors.
+    """
+    fit_ses(obs).write.parquet(f"{path}/fit")
+    fit = obs.sparkSession.read.parquet(f"{path}/fit").select(K, F.col("ses_level_kwd").alias("forecast_kwd"), F.col("alpha_kwd").alias("alpha"))
+    errors = one_step_errors(obs, spec.AMOUNT, fit, f"{path}/errors")
+    off = exact_quantiles(errors, K, "error", [low, high])
+
+    def bound(i: int) -> Column:
+        return F.when(F.col("n") > 0, F.greatest(F.col("forecast_kwd") + F.col("quantiles")[i], F.lit(0.0)))
+
+    return fit.join(off, K, "left").select(
+        K, "forecast_kwd", bound(0).alias("low_kwd"), bound(1).alias("high_kwd"), F.coalesce("n", F.lit(0)).cast("bigint").alias("errors")
+    )
