@@ -8,7 +8,7 @@ so all outputs of a training run come from one scan of the raw feed.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -20,6 +20,7 @@ from panelcast.operators import clean, evaluate, features, models, ses
 from panelcast.sources import (
     PANEL_SCHEMA,
     non_empty,
+    read_exports,
     read_feed,
     read_submissions,
     read_table,
@@ -131,6 +132,21 @@ def write_clean_outputs(
         write_table(features.feature_table(panel, weekend_days), features_path, order_by=[K, D])
 
 
+def clean_exports(spark: SparkSession, exports: Sequence[str], panel_path: str, fmt: str = "csv") -> DataFrame:
+    """Clean a feed delivered as several exports into the panel at ``panel_path``; an empty result leaves it as it was."""
+    write_panel(clean.type_feed(read_exports(spark, exports, fmt)), panel_path)
+    return read_table(spark, panel_path, PANEL_SCHEMA)
+
+
+def forecast_from_files(spark: SparkSession, history_path: str, holdout_path: str, out_dir: str, fmt: str = "csv") -> DataFrame:
+    """Train on one file, forecast the machine-days of another, publish, and score the published file against it."""
+    trained = train_job(spark, history_path, f"{out_dir}/train", fmt=fmt)
+    predicted = predict_job(spark, holdout_path, trained, f"{out_dir}/predict", fmt)
+    published = f"{out_dir}/published"
+    write_table(read_predictions(spark, predicted.final), published, order_by=[K, D], fmt=fmt)
+    return evaluate_job(spark, published, holdout_path, fmt)
+
+
 def train_job(
     spark: SparkSession,
     feed_path: str,

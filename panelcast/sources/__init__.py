@@ -7,8 +7,10 @@ from panelcast.sources.tables import (
     METADATA_SCHEMA,
     PANEL_SCHEMA,
     SUBMISSION_SCHEMA,
+    CollidingColumnsError,
     MissingColumnsError,
     non_empty,
+    read_exports,
     read_feed,
     read_lookup,
     read_metadata,
@@ -27,8 +29,10 @@ __all__ = [
     "METADATA_SCHEMA",
     "PANEL_SCHEMA",
     "SUBMISSION_SCHEMA",
+    "CollidingColumnsError",
     "MissingColumnsError",
     "non_empty",
+    "read_exports",
     "read_feed",
     "read_lookup",
     "read_metadata",

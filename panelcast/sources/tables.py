@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -78,7 +79,7 @@ PANEL_SCHEMA = T.StructType(
 
 
 # Headered CSV that spreadsheet tools read: quotes doubled rather than backslash-escaped,
-# white space inside values kept, nulls as empty fields, dates as YYYY-MM-DD.
+# white space inside values kept, dates as YYYY-MM-DD. A null is an empty field, an empty text two quotes.
 CSV_OPTIONS = {
     "header": True,
     "escape": '"',
@@ -86,13 +87,20 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
     "dateFormat": "yyyy-MM-dd",
     "encoding": "UTF-8",
+    "lineSep": "\n",
 }
+# Reading needs a spelling of null that no text has, or empty texts would turn into nulls.
+CSV_READ_OPTIONS = CSV_OPTIONS | {"multiLine": True, "nullValue": "\0", "emptyValue": ""}
 
 
 class MissingColumnsError(ValueError):
     """Raised when an input lacks columns a job requires."""
 
 
+class CollidingColumnsError(ValueError):
+    """Raised when several headers of an input stand for the same column."""
+
+
 def require_columns(df: DataFrame, required: Iterable[str], what: str = "input") -> None:
     """Fail naming every required column that ``df`` lacks."""
     present = set(df.columns)
@@ -106,12 +114,22 @@ def _read_with_schema(
 ) -> DataFrame:
     """The columns of ``schema``, found by name whatever the case and white space of the headers.
 
-    Measures may also stand under their short names. Optional columns that are missing are null. A
-    table without ``row_seq`` gets one from the order of its lines.
+    Measures may also stand under their short names, which count where the long one is missing. Optional
+    columns that are missing are null. A table without ``row_seq`` gets one from the order of its lines.
+    Texts in CSV files may hold line breaks, so a file is read by one task; an empty field is null.
     """
-    reader = spark.read.options(header=True, escape='"') if fmt == "csv" else spark.read
-    raw = reader.format(fmt).load(path)
-    found = {c.strip("\ufeff \t").lower(): f"`{c}`" for c in raw.columns}
+    reader, headers = spark.read.format(fmt), None
+    if fmt == "csv":
+        reader = reader.options(escape='"', multiLine=True)
+        first = reader.load(path).first()
+        headers = [h or "" for h in first] if first else []
+        reader = reader.options(header=True)
+    raw = reader.load(path)
+    names = [h.strip("\ufeff \t\r\n").lower() for h in headers or raw.columns]
+    twice = sorted({n for n in names if n and names.count(n) > 1})
+    if twice:
+        raise CollidingColumnsError(f"{what} has several columns called {twice}; found {headers or raw.columns}")
+    found = {name: f"`{c.replace('`', '``')}`" for name, c in zip(names, raw.columns, strict=True)}
     for short, source in spec.MEASURE_SOURCES.items():
         if short in found:
             found.setdefault(source, found[short])
@@ -129,11 +147,11 @@ def _with_line_order(raw: DataFrame) -> DataFrame:
     """Number the rows by file name and place in the file; tasks may read the parts in any order."""
     place = ["_metadata.file_path", "_metadata.file_block_start"]
     marked = raw.select("*", *[F.col(c).alias(f"_part{i}") for i, c in enumerate(place)])
-    # One row for each part of a file that a task reads.
+    # One row for each file, or part of one, that a task reads.
     parts = marked.select("_part0", "_part1").distinct()
     parts = parts.withColumn("_part", F.row_number().over(Window.orderBy("_part0", "_part1")).cast("long"))
     line = F.monotonically_increasing_id().bitwiseAND(F.lit(2**33 - 1))
-    numbered = marked.withColumn("_line", line).join(F.broadcast(parts), ["_part0", "_part1"])
+    numbered = marked.withColumn("_line", line).join(parts, ["_part0", "_part1"])
     return numbered.withColumn(spec.ORDER, F.shiftleft("_part", 33) + F.col("_line")).drop("_part0", "_part1", "_part", "_line")
 
 
@@ -146,6 +164,13 @@ def read_feed(spark: SparkSession, path: str, fmt: str = "parquet", with_measure
     return _read_with_schema(spark, path, FEED_SCHEMA, required, fmt, f"feed {path}")
 
 
+def read_exports(spark: SparkSession, paths: Sequence[str], fmt: str = "csv") -> DataFrame:
+    """Several exports of one feed as one, each with its own header layout; later exports arrived later."""
+    feeds = [read_feed(spark, path, fmt) for path in paths]
+    numbered = [feed.withColumn(spec.ORDER, F.col(spec.ORDER) + F.lit(i << 50)) for i, feed in enumerate(feeds)]
+    return reduce(DataFrame.unionByName, numbered)
+
+
 def read_submissions(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Scan externally submitted forecasts as text."""
     return _read_with_schema(spark, path, SUBMISSION_SCHEMA, SUBMISSION_REQUIRED, fmt, f"submissions {path}")
@@ -189,7 +214,7 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str =
     """Read a table written by :func:`write_table` back with its fixed schema."""
     reader = spark.read.schema(schema).format(fmt)
     if fmt == "csv":
-        reader = reader.options(**CSV_OPTIONS)
+        reader = reader.options(**CSV_READ_OPTIONS)
     return reader.load(path)
 
 
