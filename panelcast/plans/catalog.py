@@ -13,10 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast import spec
-from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 
-from panelcast.operators import audit, clean, evaluate, features, learned, models, quality, reports, ses
+from panelcast.operators import audit, clean, evaluate, features, learned, models, planning, quality, reports, ses
 from panelcast.plans import backtest, jobs, scheduled
 from panelcast.sources import (
     PANEL_SCHEMA,
@@ -354,15 +353,7 @@ def predict_ses(spark: SparkSession, tables: str) -> DataFrame:
 def _fit_predict_all(spark: SparkSession, tables: str, name: str) -> jobs.PredictOutputs:
     """Fit the three models (parameter tables only) and run the prediction job on them."""
     base = work_dir(spark, name)
-    # Three fits read the same observations: parse the raw text once for all of them.
-    obs = _observations(spark, tables).persist(StorageLevel.MEMORY_AND_DISK)
-    trained = jobs.train_outputs(f"{base}/train")
-    try:
-        jobs.save_params(models.fit_naive(obs), trained.naive)
-        jobs.save_params(models.fit_moving_average(obs), trained.moving_average)
-        jobs.save_params(ses.fit_ses(obs), trained.ses)
-    finally:
-        obs.unpersist()
+    trained = jobs.save_models(_observations(spark, tables), f"{base}/train")
     return jobs.predict_job(spark, table_path(tables, HOLDOUT), trained, f"{base}/predict")
 
 
@@ -506,3 +497,89 @@ def rolling_origin_backtest(spark: SparkSession, tables: str) -> DataFrame:
 def best_model_per_atm(spark: SparkSession, tables: str) -> DataFrame:
     """Per machine, the model with the lowest amount error in the 28-day backtest."""
     return backtest.best_model_per_machine(backtest.backtest_pairs(typed_history(spark, tables), days=28))
+
+
+def ses_backtest_by_horizon(spark: SparkSession, tables: str) -> DataFrame:
+    """The SES error of the rolling-origin backtest by days ahead."""
+    return backtest.errors_by_horizon(typed_history(spark, tables))
+
+
+def best_model_forecast(spark: SparkSession, tables: str) -> DataFrame:
+    """Every requested machine-day forecast by the machine's best model of the backtest, SES where it has none."""
+    out = work_dir(spark, "best_model_forecast")
+    forecasts = predict_all_models(spark, tables).distinct()
+    best = best_model_per_atm(spark, tables).select(K, F.col("best_model").alias("_best"))
+    chosen = forecasts.join(best, K, "left").where(F.col("model") == F.coalesce("_best", F.lit("ses")))
+    chosen.select(D, K, "model", spec.PRED_AMOUNT, spec.PRED_COUNT).write.parquet(f"{out}/chosen")
+    chosen = spark.read.parquet(f"{out}/chosen")
+    write_table(chosen.select(*spec.PREDICTION_COLUMNS), f"{out}/published", order_by=[K, D])
+    return chosen
+
+
+def fit_models_on_clean_panel(spark: SparkSession, tables: str) -> DataFrame:
+    """The three models fitted on the clean panel's reported days and on raw rows, scored on the holdout alike."""
+    base = work_dir(spark, "fit_models_on_clean_panel")
+    reported = clean_feed_to_panel(spark, tables).where(F.col(spec.AMOUNT).isNotNull())
+    on_panel = models.prepare_observations(reported.withColumn(SEQ, F.lit(0).cast("long")))
+    repaired = _repaired(spark, tables)
+    pairs = []
+    for trained_on, obs in (("clean_panel", on_panel), ("raw", _observations(spark, tables))):
+        trained = jobs.save_models(obs, f"{base}/{trained_on}")
+        predicted = jobs.predict_job(spark, table_path(tables, HOLDOUT), trained, f"{base}/{trained_on}/predict")
+        scored = backtest.score_models(_tagged(spark, predicted), repaired, ["model"], [])
+        pairs.append(scored.withColumn("trained_on", F.lit(trained_on)))
+    both = pairs[0].unionByName(pairs[1]).withColumn("fit", F.concat_ws(" ", "trained_on", "model"))
+    keys = [(f"{t} {m}", t, m) for t in ("clean_panel", "raw") for m in models.MODEL_NAMES]
+    groups = spark.createDataFrame(keys, "fit string, trained_on string, model string")
+    scores = backtest.with_median_error(both, "fit", evaluate.rmse(both, ["fit"], groups=groups))
+    return groups.join(scores, "fit").drop("fit")
+
+
+# ---------------------------------------------------------------- planning
+
+
+def forecast_ranges(spark: SparkSession, tables: str) -> DataFrame:
+    """Each machine's forecast with the range that nine in ten days should fall into."""
+    return ses.forecast_ranges(_observations(spark, tables), work_dir(spark, "forecast_ranges"))
+
+
+def cash_out_episodes(spark: SparkSession, tables: str) -> DataFrame:
+    """Runs of days on which a machine reported but dispensed nothing."""
+    return planning.cash_out_episodes(_features(spark, tables))
+
+
+def suspected_keying_errors(spark: SparkSession, tables: str) -> DataFrame:
+    """Reports of both feeds whose amount is far too large for their number of withdrawals."""
+    feeds = {"history": typed_history(spark, tables), "holdout": typed_holdout(spark, tables)}
+    history, holdout = (typed.withColumn("feed", F.lit(name)) for name, typed in feeds.items())
+    columns = ["feed", SEQ, K, D, spec.AMOUNT, spec.COUNT, "kwd_per_withdrawal", "usual_kwd_per_withdrawal"]
+    return planning.keying_errors(history.unionByName(holdout)).select(*columns)
+
+
+def match_atm_ids(spark: SparkSession, tables: str) -> DataFrame:
+    """The registered id of every id in the feeds and submissions; also writes the history under those ids."""
+    out = work_dir(spark, "match_atm_ids")
+    names = {HISTORY: "history_rows", HOLDOUT: "holdout_rows", SUBMISSIONS: "submission_rows"}
+    rows = [spark.read.parquet(table_path(tables, name)).select(K, F.lit(column).alias("_in")) for name, column in names.items()]
+    seen = rows[0].unionByName(rows[1]).unionByName(rows[2]).where(F.col(K).isNotNull())
+    counts = seen.groupBy(K).agg(*[F.count_if(F.col("_in") == column).alias(column) for column in names.values()])
+    write_table(planning.match_ids(counts, register(spark, tables)), f"{out}/ids")
+    matches = spark.read.parquet(f"{out}/ids")
+    write_table(planning.use_registered_ids(raw_history(spark, tables), matches), f"{out}/feed")
+    return matches
+
+
+def new_machine_forecast(spark: SparkSession, tables: str) -> DataFrame:
+    """Requests for machines without history, forecast from machines of the same location type."""
+    fit = ses.fit_ses(_observations(spark, tables))
+    return planning.new_machine_forecast(unseen_atm_requests(spark, tables), fit, register(spark, tables))
+
+
+def export_feature_table_csv(spark: SparkSession, tables: str) -> DataFrame:
+    """Export the feature table as headered UTF-8 CSV beside the clean panel's export, and read it back typed."""
+    out = work_dir(spark, "export_feature_table_csv")
+    jobs.write_clean_outputs(typed_history(spark, tables), f"{out}/clean_panel", f"{out}/features")
+    panel, table = (spark.read.parquet(f"{out}/{name}") for name in ("clean_panel", "features"))
+    write_table(panel, f"{out}/clean_panel_csv", order_by=[K, D], fmt="csv")
+    write_table(table, f"{out}/features_csv", order_by=[K, D], fmt="csv")
+    return read_table(spark, f"{out}/features_csv", table.schema, fmt="csv")

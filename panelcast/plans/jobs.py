@@ -103,6 +103,19 @@ def save_params(params: DataFrame, path: str) -> None:
     write_table(params, path, order_by=[K])
 
 
+def save_models(obs: DataFrame, out_dir: str) -> TrainOutputs:
+    """Fit the three models on prepared observations, which are worked out once, and write their tables."""
+    out = train_outputs(out_dir)
+    obs = obs.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        save_params(models.fit_naive(obs), out.naive)
+        save_params(models.fit_moving_average(obs), out.moving_average)
+        save_params(ses.fit_ses(obs), out.ses)
+    finally:
+        obs.unpersist()
+    return out
+
+
 def load_params(spark: SparkSession, path: str, model: str) -> DataFrame:
     """Read a saved parameter table back with the model's fixed schema."""
     return read_table(spark, path, MODEL_SCHEMAS[model])
