@@ -359,6 +359,51 @@ SELECT (reported_dt - dt)::INTEGER AS lag_days, count(*) AS rows,
        count(*) FILTER (WHERE {_truthy('dup_flag')}) AS flagged
 FROM t WHERE dt IS NOT NULL AND reported_dt IS NOT NULL GROUP BY 1"""
 
+CASH_OUT_EPISODES_SQL = f"""WITH {_panel('atm_feed')},
+means AS (
+  SELECT *, CASE WHEN count(withdrawn_kwd) OVER week >= 4 THEN avg(withdrawn_kwd) OVER week ELSE 0.0 END AS before
+  FROM panel WINDOW week AS (PARTITION BY atm_id ORDER BY dt ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING)
+),
+empty AS (
+  SELECT *, dt - row_number() OVER (PARTITION BY atm_id ORDER BY dt)::INTEGER AS run
+  FROM means WHERE withdrawn_kwd = 0 AND withdraw_count = 0
+)
+SELECT atm_id, min(dt) AS first_dt, max(dt) AS last_dt, count(*) AS days,
+       arg_min(before, dt) AS expected_kwd, count(*) * arg_min(before, dt) AS missed_kwd
+FROM empty GROUP BY atm_id, run"""
+
+SUSPECTED_KEYING_ERRORS_SQL = f"""WITH rated AS (
+  SELECT *, withdrawn_kwd / withdraw_count AS rate FROM (
+    SELECT 'history' AS feed, * FROM ({_typed('atm_feed')}) h UNION ALL SELECT 'holdout' AS feed, * FROM ({_typed('atm_feed_test')}) t
+  ) WHERE atm_id IS NOT NULL AND withdrawn_kwd > 0 AND withdraw_count > 0
+),
+usual AS (SELECT atm_id, median(rate) AS usual FROM rated GROUP BY atm_id)
+SELECT feed, row_seq, atm_id, dt, withdrawn_kwd, withdraw_count, rate AS kwd_per_withdrawal, usual AS usual_kwd_per_withdrawal
+FROM rated JOIN usual USING (atm_id) WHERE rate > 10 * usual"""
+
+_ID_NAME = "lower(regexp_replace({}, '^\\s+|\\s+$', '', 'g'))"
+
+MATCH_IDS_SQL = f"""WITH seen AS (
+  SELECT atm_id, 'h' AS t FROM atm_feed UNION ALL SELECT atm_id, 't' FROM atm_feed_test UNION ALL SELECT atm_id, 's' FROM forecast_submissions
+),
+ids AS (
+  SELECT atm_id, count(*) FILTER (WHERE t = 'h') AS h, count(*) FILTER (WHERE t = 't') AS t, count(*) FILTER (WHERE t = 's') AS s
+  FROM seen WHERE atm_id IS NOT NULL GROUP BY atm_id
+),
+known AS (SELECT DISTINCT atm_id AS registered FROM atm_metadata WHERE atm_id IS NOT NULL)
+SELECT i.atm_id,
+       coalesce(max(registered) FILTER (WHERE registered = i.atm_id), CASE WHEN count(registered) = 1 THEN max(registered) END) AS registered_id,
+       count(registered) AS candidates, h AS history_rows, t AS holdout_rows, s AS submission_rows
+FROM ids i LEFT JOIN known k ON {_ID_NAME.format('k.registered')} = {_ID_NAME.format('i.atm_id')} GROUP BY i.atm_id, h, t, s"""
+
+NEW_MACHINE_FORECAST_SQL = f"""WITH fit AS ({FIT_SES_SQL}),
+types AS (SELECT DISTINCT atm_id, {_ID_NAME.format('location_type')} AS type FROM atm_metadata WHERE location_type IS NOT NULL),
+typed AS (SELECT type, count(*) AS n, avg(ses_level_kwd) AS kwd, avg(ses_level_cnt) AS cnt FROM fit JOIN types USING (atm_id) GROUP BY type),
+everyone AS (SELECT count(*) AS n, avg(ses_level_kwd) AS kwd, avg(ses_level_cnt) AS cnt FROM fit)
+SELECT r.dt, r.atm_id, coalesce(p.n, e.n) AS peers, coalesce(p.kwd, e.kwd, 0) AS predicted_withdrawn_kwd,
+       round_even(coalesce(p.cnt, e.cnt, 0), 0)::BIGINT AS predicted_withdraw_count
+FROM ({UNSEEN_REQUESTS_SQL}) r LEFT JOIN types y USING (atm_id) LEFT JOIN typed p USING (type) CROSS JOIN everyone e"""
+
 # Query name -> reference SQL, for the queries these constants state.
 REFERENCE_SQL = {
     "typed_feed": TYPED_FEED_SQL,
@@ -386,5 +431,9 @@ REFERENCE_SQL = {
     "feed_quality_by_day": FEED_QUALITY_BY_DAY_SQL,
     "repeated_report_stats": REPEATED_REPORT_STATS_SQL,
     "gap_report": GAP_REPORT_SQL,
+    "cash_out_episodes": CASH_OUT_EPISODES_SQL,
+    "suspected_keying_errors": SUSPECTED_KEYING_ERRORS_SQL,
+    "match_atm_ids": MATCH_IDS_SQL,
+    "new_machine_forecast": NEW_MACHINE_FORECAST_SQL,
     "late_report_profile": LATE_REPORT_PROFILE_SQL,
 }
