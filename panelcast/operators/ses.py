@@ -102,7 +102,9 @@ def _in_order(obs: DataFrame, *columns: str) -> DataFrame:
     return ordered.repartitionByRange(K, D, SEQ).sortWithinPartitions(K, D, SEQ, *columns)
 
 
-def _slices(obs: DataFrame, measures: Sequence[str], cuts: Sequence[dt.date]) -> DataFrame:
+def series_slices(
+    obs: DataFrame, measures: Sequence[str] = (spec.AMOUNT, spec.COUNT), cuts: Sequence[dt.date] = ()
+) -> DataFrame:
     """Summaries of slices: at most one per machine, task and span between two days of ``cuts``."""
     schema = f"{K} string, part int, first_dt date, first_seq bigint, last_dt date, n bigint, " + ", ".join(
         f"first_{m} double, level_{m} array<double>, sse_{m} array<double>, lean_{m} array<double>" for m in measures
@@ -152,7 +154,7 @@ def _slices(obs: DataFrame, measures: Sequence[str], cuts: Sequence[dt.date]) ->
     return _in_order(obs, *measures).mapInArrow(fold, schema)
 
 
-def _join_slices(slices: Column, measure: str) -> Column:
+def _series_grid(slices: Column, measure: str) -> Column:
     """array<struct<alpha, sse, level>> of the series that the ordered slices make up."""
     first = F.element_at(slices, 1)
     rest = F.slice(slices, F.lit(2), F.size(slices))
@@ -190,14 +192,21 @@ def ses_grids(
     observations before that day and marked with it in a column ``before``. All
     of them come from one pass over the observations.
     """
-    cuts = sorted(before or [])
-    slices = _slices(obs, measures, cuts)
+    return join_slices(series_slices(obs, measures, before or ()), measures, before)
+
+
+def join_slices(
+    slices: DataFrame,
+    measures: Sequence[str] = (spec.AMOUNT, spec.COUNT),
+    before: Sequence[dt.date] | None = None,
+) -> DataFrame:
+    """The grids of the series that ``slices`` make up, as :func:`ses_grids` gives them."""
     series = slices.groupBy(K).agg(
         F.sort_array(F.collect_list(F.struct("first_dt", "first_seq", *[c for c in slices.columns if c not in (K, "first_dt", "first_seq")]))).alias("_s")
     )
     keys = [K]
     if before is not None:
-        days = F.array(*[F.lit(d) for d in cuts]).cast("array<date>")
+        days = F.array(*[F.lit(d) for d in sorted(before)]).cast("array<date>")
         series = series.select(K, "_s", F.explode(days).alias("before"))
         series = series.withColumn("_s", F.filter("_s", lambda s: s["first_dt"] < F.col("before"))).where(F.size("_s") > 0)
         keys.append("before")
@@ -205,7 +214,7 @@ def ses_grids(
         *keys,
         F.aggregate("_s", F.lit(0).cast("long"), lambda n, s: n + s["n"]).alias("n"),
         F.element_at("_s", -1)["last_dt"].alias("last_train_dt"),
-        *[_join_slices(F.col("_s"), m).alias(f"grid_{m}") for m in measures],
+        *[_series_grid(F.col("_s"), m).alias(f"grid_{m}") for m in measures],
     )
 
 
