@@ -27,21 +27,26 @@ SYMBOLS[[ord(c) for c in "#*$%&|<>"]] = True
 
 @dataclass(frozen=True)
 class QualityLimits:
-    """Limits of the rules. A band row is (from this many bytes, lowest ratio, highest ratio)."""
+    """Limits of the rules. A band row is (from this many bytes, lowest ratio, highest ratio).
+
+    Prose of 300 bytes keeps about 0.65 of its size, of 1 KB 0.53, of 4 KB 0.47 and of 30 KB 0.42. Random letters and
+    digits keep 0.75 and more at any length, filled-in templates 0.36 at 300 bytes and soon below 0.2. The bands lie
+    between these, with room for plainer and richer prose.
+    """
 
     min_words: int = 50
     max_repeat_share: float = 0.5
     bands: tuple[tuple[int, float, float], ...] = (
         (0, 0.35, 1.50),
-        (256, 0.30, 0.95),
-        (512, 0.28, 0.85),
-        (1024, 0.25, 0.80),
-        (2048, 0.22, 0.75),
-        (4096, 0.20, 0.70),
-        (16384, 0.18, 0.68),
+        (256, 0.42, 0.84),
+        (512, 0.36, 0.78),
+        (1024, 0.32, 0.71),
+        (2048, 0.30, 0.67),
+        (4096, 0.27, 0.64),
+        (16384, 0.24, 0.62),
     )
     chunk_bytes: int = 2048
-    chunk_band: tuple[float, float] = (0.20, 0.80)
+    chunk_band: tuple[float, float] = (0.28, 0.68)
     max_bad_chunks: float = 0.3
     level: int = 3
 

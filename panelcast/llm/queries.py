@@ -6,6 +6,7 @@ Every function takes ``(spark, tables)``, the folder's path, and reads it with S
 from __future__ import annotations
 
 import os
+import secrets as random_keys
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,8 +79,11 @@ def secret_spans(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def private_data_pseudonyms(spark: SparkSession, tables: str) -> DataFrame:
-    """The documents' texts with personal data replaced by linked pseudonyms, and how many were replaced."""
-    key = spark.conf.get("spark.panelcast.pseudonymKey", "panelcast")
+    """The documents' texts with personal data replaced by linked pseudonyms, and how many were replaced.
+
+    Without the setting spark.panelcast.pseudonymKey, each call draws a key that nobody keeps.
+    """
+    key = spark.conf.get("spark.panelcast.pseudonymKey", None) or random_keys.token_hex(32)
     return private_data.pseudonymize(_table(spark, tables, "documents"), key).select("doc_id", "text", "n_replaced")
 
 
