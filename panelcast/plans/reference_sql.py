@@ -404,6 +404,52 @@ SELECT r.dt, r.atm_id, coalesce(p.n, e.n) AS peers, coalesce(p.kwd, e.kwd, 0) AS
        round_even(coalesce(p.cnt, e.cnt, 0), 0)::BIGINT AS predicted_withdraw_count
 FROM ({UNSEEN_REQUESTS_SQL}) r LEFT JOIN types y USING (atm_id) LEFT JOIN typed p USING (type) CROSS JOIN everyone e"""
 
+_MEASURES = ("withdrawn_kwd", "withdraw_count", "deposited_kwd", "deposit_count")
+_LAGS = ", ".join(
+    [f"coalesce(lag({m}, {n}) OVER machine, 0) AS {m}_lag{n}" for m in _MEASURES for n in (1, 7, 14)]
+    + [f"CASE WHEN count({m}) OVER w{n} >= {least} THEN avg({m}) OVER w{n} ELSE 0 END AS {m}_ma{n}" for m in _MEASURES for n, least in ((7, 4), (14, 8))]
+)
+_FEATURES = ", ".join(f"{m}_{name}" for m in _MEASURES for name in ("lag1", "lag7", "lag14", "ma7", "ma14"))
+
+FEATURE_TABLE_SQL = f"""WITH {_panel('atm_feed')},
+engineered AS (
+  SELECT *, {_LAGS} FROM panel
+  WINDOW machine AS (PARTITION BY atm_id ORDER BY dt),
+         w7 AS (PARTITION BY atm_id ORDER BY dt ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING),
+         w14 AS (PARTITION BY atm_id ORDER BY dt ROWS BETWEEN 14 PRECEDING AND 1 PRECEDING)
+)
+SELECT dt, atm_id, region, {', '.join(_MEASURES)}, (isodow(dt) - 1)::INTEGER AS dow,
+       (isodow(dt) IN (5, 6))::INTEGER AS is_weekend, day(dt)::INTEGER AS dom, month(dt)::INTEGER AS month, {_FEATURES}
+FROM engineered"""
+
+_FIRST = ", ".join(f"arg_min({c}, row_seq) FILTER (WHERE {c} IS NOT NULL) AS {c}" for c in (*_MEASURES, "region", "reported_dt"))
+FIRST_REPORT_VALUES_SQL = f"""SELECT dt, atm_id, {_FIRST} FROM ({_typed('atm_feed')}) t
+WHERE dt IS NOT NULL AND atm_id IS NOT NULL AND NOT {_truthy('dup_flag')} GROUP BY dt, atm_id"""
+
+EVAL_CHECKS_SQL = f"""SELECT count(*) - count(DISTINCT (atm_id, dt)) AS surplus_rows,
+       count(*) FILTER (WHERE withdrawn_kwd IS NULL) AS null_withdrawn,
+       count(*) FILTER (WHERE withdraw_count IS NULL) AS null_withdraw_count,
+       count(*) FILTER (WHERE predicted_withdrawn_kwd IS NULL) AS null_predicted_withdrawn,
+       count(*) FILTER (WHERE predicted_withdraw_count IS NULL) AS null_predicted_count
+FROM ({SCORED_PAIRS_SQL}) p"""
+
+
+def _forecast(model: str, requests: str, fit: str, amount: str, count: str) -> str:
+    return f"""SELECT '{model}' AS model, r.dt, r.atm_id, greatest(coalesce({amount}, 0), 0) AS predicted_withdrawn_kwd,
+       round_even(greatest(coalesce({count}, 0), 0), 0)::BIGINT AS predicted_withdraw_count
+FROM ({requests}) r LEFT JOIN ({fit}) f USING (atm_id)"""
+
+
+# The last-value model answers every request line, the others every requested machine-day once.
+_REQUESTS = f"SELECT dt, atm_id FROM ({_typed('atm_feed_test')}) t WHERE dt IS NOT NULL AND atm_id IS NOT NULL"
+PREDICT_ALL_MODELS_SQL = " UNION ALL ".join(
+    [
+        _forecast("naive", _REQUESTS, FIT_NAIVE_SQL, "last_withdrawn_kwd", "last_withdraw_count"),
+        _forecast("moving_average", DISTINCT_REQUESTS_SQL, FIT_MOVING_AVERAGE_SQL, "ma_kwd", "ma_cnt"),
+        _forecast("ses", DISTINCT_REQUESTS_SQL, FIT_SES_SQL, "ses_level_kwd", "ses_level_cnt"),
+    ]
+)
+
 # Query name -> reference SQL, for the queries these constants state.
 REFERENCE_SQL = {
     "typed_feed": TYPED_FEED_SQL,
@@ -435,5 +481,9 @@ REFERENCE_SQL = {
     "suspected_keying_errors": SUSPECTED_KEYING_ERRORS_SQL,
     "match_atm_ids": MATCH_IDS_SQL,
     "new_machine_forecast": NEW_MACHINE_FORECAST_SQL,
+    "build_feature_table": FEATURE_TABLE_SQL,
+    "first_report_values_per_day": FIRST_REPORT_VALUES_SQL,
+    "eval_checks": EVAL_CHECKS_SQL,
+    "predict_all_models": PREDICT_ALL_MODELS_SQL,
     "late_report_profile": LATE_REPORT_PROFILE_SQL,
 }

@@ -1,11 +1,15 @@
 """Queries that state parts of the same result agree with each other over whole tables."""
 
 import math
+from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from panelcast.operators import planning
-from panelcast.plans import catalog
+from panelcast.plans import catalog, jobs
+from panelcast.sources import work_dir
 
 
 @pytest.mark.parametrize("which", ["small_tables", "odd_tables"])
@@ -56,3 +60,16 @@ def test_ambiguous_ids_stay_apart(spark):
     assert found == {"atm_7 ": ("ATM_7", 1), "Atm_8": (None, 2), "ATM_8": ("ATM_8", 2), "\tATM_9": (None, 0)}
     feed = spark.createDataFrame([(1, "atm_7 "), (2, "Atm_8"), (3, None)], "row_seq long, atm_id string")
     assert sorted(planning.use_registered_ids(feed, matches).collect()) == [(1, "ATM_7"), (2, "Atm_8"), (3, None)]
+
+
+def test_panel_files_are_in_order(spark, small_tables):
+    out = work_dir(spark, "ordered")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        jobs.write_panel(catalog.typed_history(spark, small_tables), out)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    files = sorted(Path(out.removeprefix("file:")).glob("part-*"))
+    table = pa.concat_tables([pq.read_table(f, columns=["atm_id", "dt"]) for f in files])
+    rows = list(zip(table["atm_id"].to_pylist(), table["dt"].to_pylist(), strict=True))
+    assert len(files) > 1 and rows == sorted(rows)
