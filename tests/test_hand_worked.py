@@ -137,7 +137,7 @@ def many_tasks(spark):
 
 def test_ses_of_series_parted_between_tasks_matches_the_plain_recursion(spark, many_tasks):
     rows, obs = _long_and_short_series(spark)
-    assert ses._slices(obs, ["withdrawn_kwd"], []).filter("atm_id = 'H'").count() > 3
+    assert ses.series_slices(obs, ["withdrawn_kwd"]).filter("atm_id = 'H'").count() > 3
     fits = {r.atm_id: r for r in ses.fit_ses(obs).collect()}
     grid = {(r.atm_id, r.measure, r.alpha): r for r in ses.ses_alpha_grid(obs).collect()}
     for atm in "HFT":
