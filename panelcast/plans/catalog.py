@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from panelcast import spec
 from pyspark.ml import PipelineModel
 
-from panelcast.operators import audit, clean, evaluate, features, learned, models, planning, quality, reports, ses
+from panelcast.operators import audit, clean, evaluate, features, learned, models, planning, quality, reports, ses, weekly
 from panelcast.plans import backtest, jobs, scheduled
 from panelcast.sources import (
     PANEL_SCHEMA,
@@ -575,6 +575,17 @@ def new_machine_forecast(spark: SparkSession, tables: str) -> DataFrame:
     return planning.new_machine_forecast(unseen_atm_requests(spark, tables), fit, register(spark, tables))
 
 
+def weekday_ses_forecast(spark: SparkSession, tables: str) -> DataFrame:
+    """Save levels and weekday factors fitted on the clean panel, and forecast the holdout requests from them."""
+    out = work_dir(spark, "weekday_ses_forecast")
+    reported = clean_feed_to_panel(spark, tables).where(F.col(spec.AMOUNT).isNotNull())
+    write_table(weekly.weekday_factors(reported), f"{out}/factors")
+    write_table(weekly.fit_levels(reported, spark.read.parquet(f"{out}/factors")), f"{out}/params")
+    forecast = weekly.predict(typed_holdout(spark, tables), spark.read.parquet(f"{out}/params"))
+    write_table(forecast, f"{out}/forecast", order_by=[K, D])
+    return spark.read.parquet(f"{out}/forecast")
+
+
 def export_feature_table_csv(spark: SparkSession, tables: str) -> DataFrame:
     """Export the feature table as headered UTF-8 CSV beside the clean panel's export, and read it back typed."""
     out = work_dir(spark, "export_feature_table_csv")
