@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast import spec
-from panelcast.functions import round_count, strip_space
+from panelcast.functions import is_truthy, parse_day, parse_number, round_count, strip_space
 from panelcast.operators.quantiles import exact_quantiles
 
 K, D, SEQ = spec.ENTITY, spec.DAY, spec.ORDER
@@ -65,6 +65,32 @@ def use_registered_ids(feed: DataFrame, matches: DataFrame) -> DataFrame:
     return joined.withColumn(K, F.coalesce("registered_id", K)).select(*feed.columns)
 
 
+def mark_repairs(feed: DataFrame, errors: DataFrame, matches: DataFrame) -> DataFrame:
+    """Every raw report under its registered machine id, with what repairing the feed does to it.
+
+    ``left_out`` says why a report should go: 'flagged' by its sender as a re-sent copy, 'keying_error' if
+    its row_seq is in ``errors``, or 'copy' if an earlier report that stays has the same machine, day,
+    amount and count. It is null for reports that stay. ``renamed`` tells whether the id was replaced.
+    Reports without machine, day or an amount above 0 are never copies.
+    """
+    known = errors.select(SEQ).distinct().withColumn("_error", F.lit(True))
+    joined = feed.join(known, SEQ, "left").join(matches.select(K, "registered_id"), K, "left")
+    first = F.when(is_truthy(spec.FLAG), "flagged").when(F.col("_error"), "keying_error")
+    marked = joined.withColumns({
+        "_first": first,
+        "renamed": first.isNull() & F.coalesce(F.col("registered_id") != F.col(K), F.lit(False)),
+        K: F.coalesce("registered_id", K),
+        "_day": parse_day(F.col(D)),
+        "_amount": parse_number(F.col(spec.MEASURE_SOURCES[AMOUNT])),
+        "_count": parse_number(F.col(spec.MEASURE_SOURCES[COUNT])),
+    })
+    comparable = F.col("_first").isNull() & F.col(K).isNotNull() & F.col("_day").isNotNull() & F.coalesce(F.col("_amount") > 0, F.lit(False))
+    # The others are spread by their number, as they could fill one group.
+    alike = Window.partitionBy(K, "_day", "_amount", "_count", F.when(~comparable, F.col(SEQ))).orderBy(SEQ)
+    copy = F.when(comparable & (F.rank().over(alike) > 1), "copy")
+    return marked.withColumn("left_out", F.coalesce("_first", copy)).select(*feed.columns, "left_out", "renamed")
+
+
 def new_machine_forecast(requests: DataFrame, ses_params: DataFrame, register: DataFrame) -> DataFrame:
     """Forecast machines without a model by the mean level of the machines of their location type.
 

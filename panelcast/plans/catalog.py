@@ -569,6 +569,26 @@ def match_atm_ids(spark: SparkSession, tables: str) -> DataFrame:
     return matches
 
 
+def model_comparison_repaired_feeds(spark: SparkSession, tables: str) -> DataFrame:
+    """The three models trained and scored on feeds without copies and keying errors, under registered ids.
+
+    Both repaired feeds are written, and beside them how many reports each repair left out or changed.
+    """
+    out = work_dir(spark, "model_comparison_repaired_feeds")
+    write_table(suspected_keying_errors(spark, tables), f"{out}/keying_errors")
+    errors = spark.read.parquet(f"{out}/keying_errors")
+    for feed, name in (("history", HISTORY), ("holdout", HOLDOUT)):
+        raw = read_feed(spark, table_path(tables, name))
+        ids = raw.where(F.col(K).isNotNull()).select(K).distinct()
+        matches = planning.match_ids(ids, register(spark, tables))
+        write_table(planning.mark_repairs(raw, errors.where(F.col("feed") == feed), matches), f"{out}/{feed}_marked")
+        marked = spark.read.parquet(f"{out}/{feed}_marked")
+        reasons = [F.count_if(F.col("left_out") == reason).alias(reason) for reason in ("flagged", "keying_error", "copy")]
+        write_table(marked.agg(*reasons, F.count_if("renamed").alias("renamed")), f"{out}/{feed}_repairs")
+        write_table(marked.where("left_out is null").select(*raw.columns), table_path(out, name))
+    return model_comparison_holdout(spark, out)
+
+
 def new_machine_forecast(spark: SparkSession, tables: str) -> DataFrame:
     """Requests for machines without history, forecast from machines of the same location type."""
     fit = ses.fit_ses(_observations(spark, tables))
