@@ -1,8 +1,8 @@
 """From a dirty report feed to a gap-free, outlier-capped daily panel.
 
-Plan shape: the per machine-day merge is a hash aggregate with map-side partial
-aggregation, so a machine that reports hundreds of times a day is reduced to
-one row per day before anything is shuffled by machine. Everything after the
+Plan shape: reports are dealt by machine and day for the merge, so a machine that
+reports hundreds of times a day is spread over tasks and reduced to one row per
+day before anything is shuffled by machine. Everything after the
 merge (alignment, region fill, caps) runs in one window stage partitioned by
 machine; a machine's panel is bounded by the days in its span, not by the
 number of reports it sent.
@@ -72,6 +72,15 @@ def kept_reports(typed: DataFrame) -> DataFrame:
     return clip_measures(drop_flagged(drop_null_keys(typed)))
 
 
+def together(rows: DataFrame, *keys: str) -> DataFrame:
+    """``rows`` with those of each key in one task, for an aggregate that leaves most of them.
+
+    Where nearly every row has a key of its own, merging before the shuffle saves little, but holds all
+    rows that a task reads. A stream keeps its own partitioning by state.
+    """
+    return rows if rows.isStreaming else rows.repartition(*keys)
+
+
 def merge_daily(kept: DataFrame, measures: Sequence[str] = spec.MEASURES) -> DataFrame:
     """One row per machine-day: measures summed, region the first non-null in arrival order.
 
@@ -79,7 +88,7 @@ def merge_daily(kept: DataFrame, measures: Sequence[str] = spec.MEASURES) -> Dat
     report is absent here and becomes a null gap only when aligned.
     """
     region_first = F.min_by(F.col(spec.REGION), F.when(F.col(spec.REGION).isNotNull(), F.col(SEQ)))
-    return kept.groupBy(K, D).agg(
+    return together(kept, K, D).groupBy(K, D).agg(
         region_first.alias(spec.REGION),
         *[F.coalesce(F.sum(m), F.lit(0.0)).alias(m) for m in measures],
     ).select(D, K, spec.REGION, *measures)
@@ -87,7 +96,7 @@ def merge_daily(kept: DataFrame, measures: Sequence[str] = spec.MEASURES) -> Dat
 
 def first_per_key(typed: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per machine-day; each column independently takes its first non-null value in arrival order."""
-    return typed.groupBy(K, D).agg(
+    return together(typed, K, D).groupBy(K, D).agg(
         *[F.min_by(F.col(c), F.when(F.col(c).isNotNull(), F.col(SEQ))).alias(c) for c in columns]
     ).select(D, K, *columns)
 

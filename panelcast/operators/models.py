@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from panelcast import spec
 from panelcast.functions import round_count
-from panelcast.operators.clean import drop_null_keys
+from panelcast.operators.clean import drop_null_keys, together
 
 K, D, SEQ = spec.ENTITY, spec.DAY, spec.ORDER
 AMOUNT, COUNT = spec.AMOUNT, spec.COUNT
@@ -60,13 +60,9 @@ def fit_naive(obs: DataFrame) -> DataFrame:
 
 
 def last_report_per_day(obs: DataFrame) -> DataFrame:
-    """The last-arrived observation of each machine-day, taken whole.
-
-    ``max`` of a struct led by the unique ``row_seq`` is a partial aggregate,
-    so repeated reports collapse map-side before the shuffle.
-    """
+    """The last-arrived observation of each machine-day, taken whole."""
     last = F.max(F.struct(SEQ, AMOUNT, COUNT))
-    return obs.groupBy(K, D).agg(last.alias("_last")).select(
+    return together(obs, K, D).groupBy(K, D).agg(last.alias("_last")).select(
         F.col(f"_last.{SEQ}").alias(SEQ),
         D,
         K,
