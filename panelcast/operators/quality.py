@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from panelcast import spec
 from panelcast.functions import is_truthy, parse_day, parse_number, region_key
+from panelcast.operators.clean import together
 
 K, D, SEQ = spec.ENTITY, spec.DAY, spec.ORDER
 QUARANTINE_COLUMNS = [SEQ, "raw_dt", "raw_atm_id", "reason"]
@@ -109,11 +110,11 @@ def late_report_profile(typed: DataFrame) -> DataFrame:
 def repeated_report_stats(raw: DataFrame) -> DataFrame:
     """Per machine: re-sent copies (all text but row_seq and flag equal), flagged or not.
 
-    The copy groups are a hash aggregate on the eight text columns (nulls group
+    The copy groups are an aggregate on the eight text columns (nulls group
     together); each group's first-arrived row is the original, the rest repeats.
     """
     copy_key = [c for c in raw.columns if c not in (SEQ, spec.FLAG)]
-    groups = raw.groupBy(*copy_key).agg(
+    groups = together(raw, *copy_key).groupBy(*copy_key).agg(
         F.count(F.lit(1)).alias("_n"),
         F.count_if(is_truthy(spec.FLAG)).alias("_flagged"),
         F.min_by(is_truthy(spec.FLAG), F.col(SEQ)).alias("_first_flagged"),

@@ -17,3 +17,7 @@ def test_daily_merge_deals_reports_out_before_merging(spark, small_tables):
     typed = catalog.typed_history(spark, small_tables)
     assert "Aggregate" not in before_shuffle(clean.merge_daily(clean.kept_reports(typed)))
     assert "Aggregate" not in before_shuffle(models.last_report_per_day(models.prepare_observations(typed)))
+
+
+def test_copies_are_dealt_out_before_counting(spark, small_tables):
+    assert "Aggregate" not in before_shuffle(quality.repeated_report_stats(catalog.raw_history(spark, small_tables)))
