@@ -21,3 +21,19 @@ def test_daily_merge_deals_reports_out_before_merging(spark, small_tables):
 
 def test_copies_are_dealt_out_before_counting(spark, small_tables):
     assert "Aggregate" not in before_shuffle(quality.repeated_report_stats(catalog.raw_history(spark, small_tables)))
+
+
+def test_csv_without_line_breaks_is_read_in_parts(spark, tmp_path):
+    lines = [f'2024-01-01,"A ""{i}""",{i}' for i in range(2000)]
+    cases = {"plain": lines, "broken": [*lines, '2024-01-01,"A\nB",1'], "return": [*lines, '2024-01-01,"A\rB",1']}
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    try:
+        for name, rows in cases.items():
+            (tmp_path / name).write_text("\n".join(["dt,atm_id,withdrawn_kwd", *rows, ""]), newline="")
+            feed = read_feed(spark, str(tmp_path / name), "csv")
+            assert (feed.select("atm_id").rdd.getNumPartitions() > 1) == (name == "plain")
+            found = [(r.atm_id, r.total_withdrawn_amount_kwd) for r in feed.orderBy("row_seq").collect()]
+            assert found[:2000] == [(f'A "{i}"', str(i)) for i in range(2000)] and len(found) == len(rows)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
