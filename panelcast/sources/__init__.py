@@ -17,6 +17,7 @@ from panelcast.sources.tables import (
     read_submissions,
     read_table,
     require_columns,
+    stored,
     table_path,
     work_dir,
     write_table,
@@ -39,6 +40,7 @@ __all__ = [
     "read_submissions",
     "read_table",
     "require_columns",
+    "stored",
     "table_path",
     "work_dir",
     "write_table",

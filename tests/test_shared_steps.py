@@ -23,6 +23,11 @@ def test_copies_are_dealt_out_before_counting(spark, small_tables):
     assert "Aggregate" not in before_shuffle(quality.repeated_report_stats(catalog.raw_history(spark, small_tables)))
 
 
+def test_backtest_scores_stored_forecasts(spark, small_tables):
+    pairs = plan(backtest.backtest_pairs(catalog.typed_history(spark, small_tables)))
+    assert "MapInArrow" not in pairs and "atm_feed" not in pairs
+
+
 def test_csv_without_line_breaks_is_read_in_parts(spark, tmp_path):
     lines = [f'2024-01-01,"A ""{i}""",{i}' for i in range(2000)]
     cases = {"plain": lines, "broken": [*lines, '2024-01-01,"A\nB",1'], "return": [*lines, '2024-01-01,"A\rB",1']}
