@@ -28,6 +28,10 @@ def test_backtest_scores_stored_forecasts(spark, small_tables):
     assert "MapInArrow" not in pairs and "atm_feed" not in pairs
 
 
+def test_comparison_of_fits_reads_stored_pairs(spark, small_tables):
+    assert "repaired_actuals" not in plan(catalog.fit_models_on_clean_panel(spark, small_tables))
+
+
 def test_csv_without_line_breaks_is_read_in_parts(spark, tmp_path):
     lines = [f'2024-01-01,"A ""{i}""",{i}' for i in range(2000)]
     cases = {"plain": lines, "broken": [*lines, '2024-01-01,"A\nB",1'], "return": [*lines, '2024-01-01,"A\rB",1']}
