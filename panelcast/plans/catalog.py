@@ -474,7 +474,8 @@ def feature_model_forecast(spark: SparkSession, tables: str) -> DataFrame:
     jobs.write_clean_outputs(typed_history(spark, tables), f"{out}/clean_panel", f"{out}/features")
     feats = spark.read.parquet(f"{out}/features")
     last = feats.agg(F.max(D)).first()[0]
-    model = learned.fit(learned.training_rows(feats, last))
+    # The fit reads its rows more than once.
+    model = learned.fit(stored(learned.training_rows(feats, last), "training_rows"))
     model.write().overwrite().save(f"{out}/model")
 
     requests = learned.request_rows(models.distinct_requests(typed_holdout(spark, tables)), last)
