@@ -7,6 +7,8 @@ import random
 import re
 
 from panelcast.functions import parse_day, parse_number
+from panelcast.operators import clean
+from panelcast.sources import read_feed, table_path
 
 NUMBER = re.compile(r"\s*([+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?)\s*")
 DAY = re.compile(r"\s*(\d{4})-(\d{2})-(\d{2})(?: (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)?\s*")
@@ -63,3 +65,21 @@ def test_days_match_the_rule(spark):
     got = [r[0] for r in df.select(parse_day("t")).collect()]
     for text, value in zip(texts, got):
         assert value == expected_day(text), repr(text)
+
+
+def test_the_code_generated_for_a_feed_is_short_enough_for_java_to_compile(spark, small_tables, capsys):
+    # Methods of more than 8,000 bytes are left to the interpreter.
+    typed = clean.type_feed(read_feed(spark, table_path(small_tables, "atm_feed")))
+    clean.kept_reports(typed).explain(mode="codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
+
+
+def test_days_and_numbers_that_only_look_plain(spark):
+    # Made-up text that Spark's casts would take, or that is as long as a day.
+    days = ["0001-01-01", "12021-1-01", "+2021-1-01", "2021-01-1T", "2021-1-1 5", "2021-01-0١", "9999-12-31"]
+    numbers = ["0x1p3", "-0X1P3", "12f", "1D", "\x011", "1١", "1e999", "-1e999", "\n7 ", "+.5", "1e", "-"]
+    got = spark.createDataFrame([(t,) for t in days], "t string").select(parse_day("t")).collect()
+    assert [r[0] for r in got] == [expected_day(t) if t.isascii() else None for t in days]
+    got = spark.createDataFrame([(t,) for t in numbers], "t string").select(parse_number("t")).collect()
+    assert [r[0] for r in got] == [expected_number(t) if t.isascii() else None for t in numbers]
