@@ -45,3 +45,15 @@ def test_without_training_documents(spark):
     (only,) = [i for i in range(50) if zlib.crc32(str(i).encode()) % 7 == 2][:1]
     row = score(spark, [(only, "a b")])[only]
     assert (row.n_tokens, row.n_known, row.train_tokens, row.base_score, row.score) == (3, 0, 0, 0.0, 0.0)
+
+
+def test_each_block_has_a_file_of_its_own(spark, tmp_path):
+    docs = spark.range(300, numPartitions=1).selectExpr("id AS doc_id", "concat('word', id, ' and word', id % 7) AS text")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 100)
+    try:
+        rows = language_model.score_texts(docs, f"{tmp_path}/lm").collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert sorted((r.doc_id, r.n_tokens) for r in rows) == [(i, 4) for i in range(300)]
+    files = spark.read.parquet(f"{tmp_path}/lm/blocks").groupBy("_metadata.file_path").count().collect()
+    assert [r["count"] for r in files] == [1, 1, 1]
