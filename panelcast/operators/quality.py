@@ -6,7 +6,7 @@ profile is one scan plus at most one shuffle by its grouping key.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast import spec
@@ -17,29 +17,18 @@ K, D, SEQ = spec.ENTITY, spec.DAY, spec.ORDER
 QUARANTINE_COLUMNS = [SEQ, "raw_dt", "raw_atm_id", "reason"]
 
 
-def _bad_number(raw_col: str) -> Column:
-    """Text present that is not a number."""
-    return F.col(raw_col).isNotNull() & parse_number(raw_col).isNull()
-
-
-def report_reason(raw: DataFrame) -> Column:
-    """The first rule a raw feed row fails, or null when it passes all of them."""
-    parsed = {dst: parse_number(src) for dst, src in spec.MEASURE_SOURCES.items()}
-    negative = F.lit(False)
-    for v in parsed.values():
-        negative = negative | F.coalesce(v < 0, F.lit(False))
+def classify_reports(raw: DataFrame) -> DataFrame:
+    """Raw feed rows with the first rule that each fails as ``reason`` (null for accepted rows)."""
+    # Each measure is read by two rules, so it is parsed beforehand.
+    parsed = raw.withColumns({f"_{dst}": parse_number(src) for dst, src in spec.MEASURE_SOURCES.items()})
     reason = F.when(F.col(K).isNull(), "missing_atm_id").when(parse_day(D).isNull(), "bad_dt")
     reason = reason.when(is_truthy(spec.FLAG), "flagged")
     for dst, src in spec.MEASURE_SOURCES.items():
         label = {"withdrawn_kwd": "bad_withdrawn", "withdraw_count": "bad_withdraw_count",
                  "deposited_kwd": "bad_deposited", "deposit_count": "bad_deposit_count"}[dst]
-        reason = reason.when(_bad_number(src), label)
-    return reason.when(negative, "negative")
-
-
-def classify_reports(raw: DataFrame) -> DataFrame:
-    """Raw feed rows with their quarantine reason (null for accepted rows)."""
-    return raw.withColumn("reason", report_reason(raw))
+        reason = reason.when(F.col(src).isNotNull() & F.col(f"_{dst}").isNull(), label)
+    reason = reason.when(F.least(*[F.col(f"_{m}") for m in spec.MEASURES]) < 0, "negative")
+    return parsed.withColumn("reason", reason).select(*raw.columns, "reason")
 
 
 def quarantined(classified: DataFrame) -> DataFrame:

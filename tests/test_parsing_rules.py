@@ -7,7 +7,7 @@ import random
 import re
 
 from panelcast.functions import parse_day, parse_number
-from panelcast.operators import clean
+from panelcast.operators import clean, quality
 from panelcast.sources import read_feed, table_path
 
 NUMBER = re.compile(r"\s*([+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?)\s*")
@@ -69,10 +69,11 @@ def test_days_match_the_rule(spark):
 
 def test_the_code_generated_for_a_feed_is_short_enough_for_java_to_compile(spark, small_tables, capsys):
     # Methods of more than 8,000 bytes are left to the interpreter.
-    typed = clean.type_feed(read_feed(spark, table_path(small_tables, "atm_feed")))
-    clean.kept_reports(typed).explain(mode="codegen")
-    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
-    assert sizes and max(sizes) < 8000
+    raw = read_feed(spark, table_path(small_tables, "atm_feed"))
+    for table in (clean.kept_reports(clean.type_feed(raw)), quality.quarantined(quality.classify_reports(raw))):
+        table.explain(mode="codegen")
+        sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+        assert sizes and max(sizes) < 8000
 
 
 def test_days_and_numbers_that_only_look_plain(spark):
